@@ -180,3 +180,36 @@ PREVIEW_FEATURES_SQL = (
     "WITH ff AS (" + FEATURES_FFILL_SQL + ")\n"
     + "SELECT * FROM ff WHERE pair_seq IN (SELECT pair_seq FROM labelled_pairs ORDER BY pair_seq LIMIT 5)"
 )
+
+_MODE_PROFILES_CTE = """
+p0 AS (SELECT user_id, NULLIF(age_range, 0) AS age_range, NULLIF(gender, 2) AS gender FROM profiles),
+age_mode AS (SELECT age_range AS m FROM p0 WHERE age_range IS NOT NULL
+             GROUP BY age_range ORDER BY count(*) DESC, age_range LIMIT 1),
+gender_mode AS (SELECT gender AS m FROM p0 WHERE gender IS NOT NULL
+                GROUP BY gender ORDER BY count(*) DESC, gender LIMIT 1),
+cp AS (SELECT user_id, CAST(coalesce(age_range, (SELECT m FROM age_mode)) AS INTEGER) AS age_range,
+              CAST(coalesce(gender, (SELECT m FROM gender_mode)) AS INTEGER) AS gender FROM p0)"""
+
+_MEAN_PROFILES_CTE = """
+p0 AS (SELECT user_id, NULLIF(age_range, 0) AS age_range, NULLIF(gender, 2) AS gender FROM profiles),
+cp AS (SELECT user_id,
+              coalesce(CAST(age_range AS DOUBLE), (SELECT avg(CAST(age_range AS DOUBLE)) FROM p0)) AS age_range,
+              coalesce(CAST(gender AS DOUBLE), (SELECT avg(CAST(gender AS DOUBLE)) FROM p0)) AS gender FROM p0)"""
+
+FEATURES_MODE_PROFILE_SQL = (
+    "WITH" + _MODE_PROFILES_CTE + "," + PAIR_FEATURES_CTE.format(log="activity")
+    + _FEATURE_SELECT.format(label=", l.label", pairs="labelled_pairs")
+)
+
+FEATURES_MEAN_PROFILE_SQL = (
+    "WITH" + _MEAN_PROFILES_CTE + "," + PAIR_FEATURES_CTE.format(log="activity")
+    + _FEATURE_SELECT.format(label=", l.label", pairs="labelled_pairs")
+)
+
+
+def features_keep_sql(log_relation: str) -> str:
+    """Unfilled labelled features over any log relation (a table or a subquery)."""
+    return (
+        "WITH" + CLEAN_PROFILES_CTE + "," + PAIR_FEATURES_CTE.format(log=log_relation)
+        + _FEATURE_SELECT.format(label=", l.label", pairs="labelled_pairs")
+    )
