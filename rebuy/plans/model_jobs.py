@@ -26,8 +26,14 @@ from rebuy.models.adaboost import RealAdaBoost, RealAdaBoostModel, leaf_score
 from rebuy.models.evaluation import accuracy, majority_rate_expr
 from rebuy.models.selection import importance_table, importances_of, selected_positions, slicer
 from rebuy.models.tuning import BOOSTING_GRID, Score, best_setting, cross_validate_boosting, grid_settings
-from rebuy.operators.splits import PAIR_KEYS, holdout_split, stacking_split, stratified_folds
-from rebuy.plans.features import build_features, feature_matrix, leftover_fill
+from rebuy.operators.splits import (
+    HOLDOUT_SPLIT_BOOSTING_SQL,
+    PAIR_KEYS,
+    holdout_split,
+    stacking_split,
+    stratified_folds,
+)
+from rebuy.plans.features import FEATURES_FFILL_SQL, build_features, feature_matrix, leftover_fill
 from rebuy.session import output_path
 from rebuy.sources.tables import load_inputs
 
@@ -401,8 +407,10 @@ def adaboost_vote_rounds(spark: SparkSession, folder: str) -> DataFrame:
 
 # Tuned AdaBoost --------------------------------------------------------------
 
-# The caller supplies the AdaBoost grid; this one is the default.
-ADABOOST_GRID = {"rounds": [25, 50], "learning_rate": [0.1, 0.5], "max_depth": [1, 2]}
+# The caller supplies the AdaBoost grid (none was recorded for this job).
+# The default stays small because every boosting round is a few Spark jobs;
+# pass a larger grid for a wider search.
+ADABOOST_GRID = {"rounds": [10, 25], "learning_rate": [0.1, 0.5], "max_depth": [1]}
 
 
 def tune_adaboost(train: DataFrame, grid: dict[str, list] = ADABOOST_GRID, k: int = 3,
@@ -461,3 +469,15 @@ def train_tuned_adaboost(spark: SparkSession, folder: str, grid: dict[str, list]
     schema = "rounds INT, learning_rate DOUBLE, max_depth INT, cv_accuracy DOUBLE, test_accuracy DOUBLE, majority_rate DOUBLE"
     return spark.createDataFrame([(rounds, rate, depth, cv_acc, float(stats["acc"]), float(stats["maj"]))], schema)
 
+
+
+HOLDOUT_ACCURACY_SQL = (
+    "WITH ff AS (" + FEATURES_FFILL_SQL + "), sides AS (" + HOLDOUT_SPLIT_BOOSTING_SQL + ")\n"
+    + """SELECT CAST(count(*) AS BIGINT) AS n_rows,
+       avg(CASE WHEN (CASE WHEN coalesce(ff.purchase_times, 0) >= 2 THEN 1 ELSE 0 END) = ff.label
+                THEN 1.0 ELSE 0.0 END) AS accuracy,
+       greatest(avg(CASE WHEN ff.label = 1 THEN 1.0 ELSE 0.0 END), 1 - avg(CASE WHEN ff.label = 1 THEN 1.0 ELSE 0.0 END))
+         AS majority_rate
+FROM ff JOIN sides ON ff.pair_seq = sides.pair_seq
+WHERE sides.side = 'test'"""
+)
