@@ -36,6 +36,8 @@ def _bucketed(df: DataFrame, order_col: str, n_buckets: int, relative_error: flo
     probabilities = [i / n_buckets for i in range(1, n_buckets)]
     cuts = df.approxQuantile(order_col, probabilities, relative_error) if probabilities else []
     splits = [float("-inf")] + sorted({float(c) for c in cuts}) + [float("inf")]
+    if len(splits) < 3:
+        return df.withColumn(BUCKET, F.lit(0))
     as_double = "__fill_order_double"
     bucketizer = Bucketizer(splits=splits, inputCol=as_double, outputCol=BUCKET, handleInvalid="keep")
     staged = df.withColumn(as_double, F.col(order_col).cast("double"))

@@ -37,8 +37,9 @@ REASON_BAD_VALUE = "bad_value"
 REASON_MISSING_LOG_SEQ = "missing_log_seq"
 
 # A cleaned field that is a valid number: optional minus, ASCII digits,
-# optionally a point followed only by zeros.
-NUMBER_PATTERN = r"^-?[0-9]+([.]0+)?$"
+# optionally a point followed only by zeros. "\z" is the very end of the
+# text; Java's "$" would also match before a trailing carriage return.
+NUMBER_PATTERN = r"^-?[0-9]+([.]0+)?\z"
 _TRIM_PATTERN = r"^[ \t]+|[ \t]+$"
 _QUOTED_PATTERN = r'^"(.*)"$'
 
@@ -80,7 +81,9 @@ def classify_lines(log_lines: DataFrame) -> DataFrame:
     canonical = F.array_sort(F.array(*[F.lit(c) for c in schemas.ACTIVITY_COLUMNS]))
     normalised = F.expr(f"transform(__fields, x -> lower({_trim_sql('x')}))")
     is_header_copy = (F.size("__fields") == len(schemas.ACTIVITY_COLUMNS)) & (F.array_sort(normalised) == canonical)
-    all_numbers = F.expr(f"forall(__clean, x -> x = '' OR x RLIKE '{NUMBER_PATTERN}')")
+    # Backslashes doubled for the SQL string literal.
+    sql_pattern = NUMBER_PATTERN.replace("\\", "\\\\")
+    all_numbers = F.expr(f"forall(__clean, x -> x = '' OR x RLIKE '{sql_pattern}')")
 
     values = {}
     for name in schemas.ACTIVITY_COLUMNS:
