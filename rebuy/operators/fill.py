@@ -24,6 +24,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rebuy.session import materialize
+
 BUCKET = "__fill_bucket"
 
 
@@ -32,9 +34,11 @@ def _default_buckets(df: DataFrame) -> int:
     return max(4 * partitions, 16)
 
 
-def _bucketed(df: DataFrame, order_col: str, n_buckets: int, relative_error: float) -> DataFrame:
+def _bucketed(df: DataFrame, order_col: str, n_buckets: int, relative_error: float,
+              cut_source: DataFrame | None = None) -> DataFrame:
     probabilities = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = df.approxQuantile(order_col, probabilities, relative_error) if probabilities else []
+    source = cut_source if cut_source is not None else df
+    cuts = source.approxQuantile(order_col, probabilities, relative_error) if probabilities else []
     splits = [float("-inf")] + sorted({float(c) for c in cuts}) + [float("inf")]
     if len(splits) < 3:
         return df.withColumn(BUCKET, F.lit(0))
@@ -50,17 +54,27 @@ def forward_fill(
     cols: list[str] | None = None,
     n_buckets: int | None = None,
     relative_error: float = 0.001,
+    cut_source: DataFrame | None = None,
+    checkpoint_input: bool = False,
 ) -> DataFrame:
     """Fill nulls in ``cols`` from earlier rows in ``order_col`` order.
 
     ``cols`` defaults to every column but ``order_col``. Other columns and the
     row count are unchanged; the output keeps the input's column order.
+
+    ``cut_source`` is a cheaper table with the same ``order_col`` values (for
+    example the pair table under a feature table) to take the cut points
+    from. ``checkpoint_input=True`` checkpoints the bucketed input once, for an
+    input that is expensive to compute, since both the in-bucket fill and the
+    bucket tails read it; a plain table scan is cheaper to read twice.
     """
     cols = [c for c in (cols if cols is not None else df.columns) if c != order_col]
     if not cols:
         return df
     n_buckets = n_buckets or _default_buckets(df)
-    staged = _bucketed(df, order_col, n_buckets, relative_error)
+    staged = _bucketed(df, order_col, n_buckets, relative_error, cut_source)
+    if checkpoint_input:
+        staged = materialize(staged)
 
     in_bucket = Window.partitionBy(BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = staged.select(

@@ -61,7 +61,8 @@ def build_features(
     if missing == "zero":
         return leftover_fill(features)
     if missing == "ffill":
-        return forward_fill(features, "pair_seq", schemas.FEATURES)
+        return forward_fill(features, "pair_seq", schemas.FEATURES, cut_source=pairs.select("pair_seq"),
+                            checkpoint_input=True)
     raise ValueError(f"unknown missing-value rule {missing!r}")
 
 

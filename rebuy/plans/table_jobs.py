@@ -10,7 +10,7 @@ from rebuy.operators.cleaning import clean_profiles
 from rebuy.operators.ingest import dedupe_activity, merge_events
 from rebuy.operators.splits import PAIR_KEYS, holdout_split, stacking_split, stratified_folds
 from rebuy.plans.features import build_features, features_keep_sql
-from rebuy.session import output_path
+from rebuy.session import materialize, output_path
 from rebuy.sources.export_lines import INGEST_LOG_LINES_SQL, classify_lines, quarantined_lines, valid_events
 from rebuy.sources.tables import load_inputs, read_log_lines, read_table
 
@@ -26,7 +26,7 @@ def load_export_lines(
     nor inserts an event twice; running on the merged output inserts nothing.
     The classified lines are checkpointed because both writes read them.
     """
-    classified = classify_lines(log_lines).checkpoint()
+    classified = materialize(classify_lines(log_lines))
     quarantined_lines(classified).write.mode("overwrite").parquet(quarantine_out)
     merged = merge_events(activity, valid_events(classified))
     merged.write.mode("overwrite").parquet(activity_out)

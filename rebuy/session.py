@@ -14,7 +14,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.rebuy.output.dir"
 
@@ -80,3 +81,18 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 def fresh_output_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under :func:`output_root` (for per-run streams)."""
     return output_path(spark, *parts, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the reliable checkpoint folder and return it with its
+    lineage cut.
+
+    The rows are cached while the checkpoint is written, so the plan runs
+    once rather than once for the job and again for the checkpoint file.
+    """
+    checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
