@@ -29,9 +29,18 @@ from rebuy.session import materialize
 BUCKET = "__fill_bucket"
 
 
+# Rows per bucket the default bucket count aims at, and the most buckets it
+# uses; the carry table (one row per bucket) stays under that bound.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 100_000
+
+
 def _default_buckets(df: DataFrame) -> int:
+    """At least four buckets per shuffle partition, more for large inputs so
+    a bucket's sort stays around ``ROWS_PER_BUCKET`` rows."""
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(4 * partitions, 16)
+    by_size = -(-df.count() // ROWS_PER_BUCKET)
+    return min(max(4 * partitions, 16, by_size), MAX_BUCKETS)
 
 
 def _bucketed(df: DataFrame, order_col: str, n_buckets: int, relative_error: float,
@@ -53,7 +62,7 @@ def forward_fill(
     order_col: str,
     cols: list[str] | None = None,
     n_buckets: int | None = None,
-    relative_error: float = 0.001,
+    relative_error: float | None = None,
     cut_source: DataFrame | None = None,
     checkpoint_input: bool = False,
 ) -> DataFrame:
@@ -71,7 +80,9 @@ def forward_fill(
     cols = [c for c in (cols if cols is not None else df.columns) if c != order_col]
     if not cols:
         return df
-    n_buckets = n_buckets or _default_buckets(df)
+    n_buckets = n_buckets or _default_buckets(cut_source if cut_source is not None else df)
+    # Fine enough that neighbouring cut points stay distinct.
+    relative_error = relative_error or min(0.001, 1.0 / (4 * n_buckets))
     staged = _bucketed(df, order_col, n_buckets, relative_error, cut_source)
     if checkpoint_input:
         staged = materialize(staged)
