@@ -16,6 +16,12 @@ fill runs in range buckets:
 
 Rows that tie on ``order_col`` are neighbours. Buckets only change which
 task does the work, never the result, so approximate cut points are safe.
+
+A value shared by many rows (a large group of copies) shows up as a repeated
+cut point. Its rows are spread over several sub-buckets at random, placed
+before the bucket's other rows; since tied rows fill alike, the split does
+not change the result, and no task gets more than about one bucket's share
+of the rows.
 """
 
 from __future__ import annotations
@@ -27,6 +33,7 @@ from pyspark.sql import functions as F
 from rebuy.session import materialize
 
 BUCKET = "__fill_bucket"
+SUB = "__fill_sub"
 
 
 # Rows per bucket the default bucket count aims at, and the most buckets it
@@ -45,16 +52,29 @@ def _default_buckets(df: DataFrame) -> int:
 
 def _bucketed(df: DataFrame, order_col: str, n_buckets: int, relative_error: float,
               cut_source: DataFrame | None = None) -> DataFrame:
+    """Add the bucket and sub-bucket columns; (bucket, sub) orders the rows."""
     probabilities = [i / n_buckets for i in range(1, n_buckets)]
     source = cut_source if cut_source is not None else df
-    cuts = source.approxQuantile(order_col, probabilities, relative_error) if probabilities else []
-    splits = [float("-inf")] + sorted({float(c) for c in cuts}) + [float("inf")]
+    cuts = [float(c) for c in source.approxQuantile(order_col, probabilities, relative_error)] if probabilities else []
+    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
     if len(splits) < 3:
-        return df.withColumn(BUCKET, F.lit(0))
+        return df.withColumn(BUCKET, F.lit(0)).withColumn(SUB, F.lit(0))
     as_double = "__fill_order_double"
     bucketizer = Bucketizer(splits=splits, inputCol=as_double, outputCol=BUCKET, handleInvalid="keep")
     staged = df.withColumn(as_double, F.col(order_col).cast("double"))
-    return bucketizer.transform(staged).drop(as_double).withColumn(BUCKET, F.col(BUCKET).cast("int"))
+    bucketed = bucketizer.transform(staged).withColumn(BUCKET, F.col(BUCKET).cast("int"))
+    # A value repeated k times among the cut points holds about k buckets'
+    # worth of rows: spread its rows over k + 1 sub-buckets. Other rows sort
+    # after them (a repeated cut value is always its bucket's lower bound).
+    hot = {v: cuts.count(v) + 1 for v in set(cuts) if cuts.count(v) > 1}
+    after = max(hot.values(), default=1)
+    if hot:
+        ways = F.create_map(*[x for v, k in sorted(hot.items()) for x in (F.lit(v), F.lit(k))])
+        k = F.element_at(ways, F.col(as_double))
+        sub = F.when(k.isNotNull(), F.floor(F.rand(17) * k).cast("int")).otherwise(F.lit(after))
+    else:
+        sub = F.lit(0)
+    return bucketed.withColumn(SUB, sub).drop(as_double)
 
 
 def forward_fill(
@@ -87,27 +107,22 @@ def forward_fill(
     if checkpoint_input:
         staged = materialize(staged)
 
-    in_bucket = Window.partitionBy(BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_bucket = Window.partitionBy(BUCKET, SUB).orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     local = staged.select(
         *[F.col(c) for c in staged.columns if c not in cols],
         *[F.last(c, ignorenulls=True).over(in_bucket).alias(c) for c in cols],
     )
 
-    tails = staged.groupBy(BUCKET).agg(
+    tails = staged.groupBy(BUCKET, SUB).agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_col))).alias(c) for c in cols]
     )
-    # One row per bucket: a window over it without partitioning is cheap.
-    earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = tails.select(BUCKET, *[F.last(c, ignorenulls=True).over(earlier).alias(f"__carry_{c}") for c in cols])
+    # At most two rows per bucket: a window over it without partitioning is cheap.
+    earlier = Window.orderBy(BUCKET, SUB).rowsBetween(Window.unboundedPreceding, -1)
+    carry = tails.select(BUCKET, SUB, *[F.last(c, ignorenulls=True).over(earlier).alias(f"__carry_{c}") for c in cols])
 
-    filled = local.join(F.broadcast(carry), BUCKET, "left")
+    filled = local.join(F.broadcast(carry), [BUCKET, SUB], "left")
     return filled.select(
         *[F.coalesce(F.col(c), F.col(f"__carry_{c}")).alias(c) if c in cols else F.col(c) for c in df.columns]
     )
-
-
-def forward_fill_sql(table: str, order_col: str, cols: list[str], keep: list[str]) -> str:
-    """DuckDB/Spark SQL for the same fill with a global window (for checks)."""
-    frame = f"OVER (ORDER BY {order_col} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
-    filled = [f"last_value({c} IGNORE NULLS) {frame} AS {c}" for c in cols]
-    return f"SELECT {', '.join(keep + filled)} FROM {table}"

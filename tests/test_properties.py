@@ -113,3 +113,17 @@ def test_stratified_folds_are_balanced(spark, pairs):
     for label in (0, 1):
         sizes = [sum(1 for r in rows if r["label"] == label and r["fold"] == f) for f in range(3)]
         assert max(sizes) - min(sizes) <= 1
+
+
+def test_forward_fill_spreads_a_large_group_of_copies(spark):
+    # A third of the rows are copies of one event (equal in every column).
+    rows = [(i, None if i % 3 else i) for i in range(1, 601)]
+    rows += [(301, None)] * 300
+    df = spark.createDataFrame(rows, "seq long, v long")
+    got = forward_fill(df, "seq", ["v"], n_buckets=12)
+    want = _brute_ffill([{"seq": s, "v": v} for s, v in rows], ["v"])
+    assert sorted((r["seq"], r["v"]) for r in got.collect()) == sorted((w["seq"], w["v"]) for w in want)
+    from rebuy.operators.fill import SUB, _bucketed
+    staged = _bucketed(df, "seq", 12, 0.001)
+    per_task = staged.groupBy("__fill_bucket", SUB).count().agg(F.max("count")).first()[0]
+    assert per_task < 300
