@@ -27,7 +27,9 @@ def latest_per_log_seq(events: DataFrame) -> DataFrame:
 
 def new_events(activity: DataFrame, candidates: DataFrame) -> DataFrame:
     """Candidate events whose log_seq the log does not have, one per log_seq."""
-    known = activity.select("log_seq")
+    # Distinct first: copies of one event collapse map-side, so a log_seq
+    # with many copies cannot load one join task.
+    known = activity.select("log_seq").distinct()
     unseen = candidates.join(known, "log_seq", "left_anti")
     return latest_per_log_seq(unseen)
 

@@ -15,6 +15,7 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,6 +186,8 @@ def tune_boosting(spark: SparkSession, folder: str, grid: dict[str, list] = BOOS
         majority_rate_expr().alias("maj"),
         F.count(F.lit(1)).alias("n"),
     ).first()
+    # Keep the fitted selector and model for later scoring runs.
+    PipelineModel(stages=[selector, model]).write().overwrite().save(output_path(spark, "models", "tuned_boosting"))
     result = TunedBoosting(
         selected=positions, scores=scores, best=best, model=model, selector=selector,
         test_accuracy=float(stats["acc"]), majority_rate=float(stats["maj"]),
@@ -310,14 +313,17 @@ def _fit_base_models(base: DataFrame, n_base: int) -> list:
         return list(pool.map(lambda m: m.fit(base), makers))
 
 
-def vote_table(matrix: DataFrame, pairs: DataFrame) -> tuple[DataFrame, int]:
+def vote_table(matrix: DataFrame, pairs: DataFrame, save_to: str | None = None) -> tuple[DataFrame, int]:
     """Fit the five base models on 'base' rows; votes of the 'meta' and 'test'
-    rows, and the number of base rows."""
+    rows, and the number of base rows. ``save_to`` keeps the fitted models."""
     sides = stacking_split(pairs, PAIR_KEYS).select("pair_seq", "side")
     rows = with_sides(matrix, sides)
     base = rows.where(F.col("side") == "base")
     n_base = base.count()
     models = _fit_base_models(base, n_base)
+    if save_to:
+        for name, model in zip(["mlp", "logistic", "tree", "forest", "boosting"], models):
+            model.write().overwrite().save(f"{save_to}/{name}")
     scored = rows.where(F.col("side") != "base")
     for model in models:
         scored = model.transform(scored)
@@ -351,8 +357,11 @@ def fit_meta_model(votes: DataFrame, trace: bool = False) -> RealAdaBoostModel:
 
 def stack(spark: SparkSession, folder: str, fill_log: bool = False, trace: bool = False) -> Stack:
     matrix = model_input(spark, folder, fill_log=fill_log)
-    votes, n_base = vote_table(matrix, load_inputs(spark, folder).labelled_pairs)
+    votes, n_base = vote_table(matrix, load_inputs(spark, folder).labelled_pairs,
+                               save_to=output_path(spark, "models", "stack_log_filled" if fill_log else "stack"))
     meta = fit_meta_model(votes, trace=trace)
+    target = output_path(spark, "models", "stack_log_filled" if fill_log else "stack")
+    meta.save(f"{target}/meta")
     test = _votes_vector(votes.where(F.col("side") == "test"))
     predictions = meta.transform(test).select(
         "pair_seq", "label", F.col("adaboost_prediction").cast("int").alias("prediction")

@@ -51,7 +51,7 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 def stream_load_export_lines(spark: SparkSession, lines: DataFrame, activity: DataFrame, output: str,
                              checkpoint: str) -> None:
     """Run the export-line stream until the available files are processed."""
-    known = activity.select("log_seq")
+    known = activity.select("log_seq").distinct()
     inserted_path = f"{output}/inserted"
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -120,3 +120,24 @@ def test_grid_search_scores_every_setting(spark, data):
     assert [s.setting for s in scores] == settings
     assert all(0.0 <= s.mean_accuracy <= 1.0 for s in scores)
     assert model.getNumTrees in (2, 4)
+
+
+def test_adaboost_survives_save_and_load(spark, data, tmp_path):
+    train, test = data
+    model = RealAdaBoost(rounds=3, learning_rate=0.5).fit(train)
+    model.save(str(tmp_path / "ab"))
+    loaded = type(model).load(spark, str(tmp_path / "ab"))
+    a = [r["adaboost_margin"] for r in model.transform(test).orderBy("pair_seq").collect()]
+    b = [r["adaboost_margin"] for r in loaded.transform(test).orderBy("pair_seq").collect()]
+    assert a == pytest.approx(b)
+
+
+def test_builtin_model_survives_save_and_load(spark, data, tmp_path):
+    from pyspark.ml.classification import GBTClassificationModel
+
+    train, test = data
+    model = est.boosted_trees(n_trees=5).fit(train)
+    model.write().overwrite().save(str(tmp_path / "gbt"))
+    loaded = GBTClassificationModel.load(str(tmp_path / "gbt"))
+    p = lambda m: [r["p1"] for r in m.transform(test).withColumn("p1", est.class1_probability("gbt")).orderBy("pair_seq").collect()]
+    assert p(model) == pytest.approx(p(loaded))
