@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rebuy import schemas
 from rebuy.operators import profiling
 from rebuy.operators.cleaning import clean_profiles
 from rebuy.operators.ingest import dedupe_activity, merge_events
@@ -12,7 +13,7 @@ from rebuy.operators.splits import PAIR_KEYS, holdout_split, stacking_split, str
 from rebuy.plans.features import build_features, features_keep_sql
 from rebuy.session import materialize, output_path
 from rebuy.sources.export_lines import INGEST_LOG_LINES_SQL, classify_lines, quarantined_lines, valid_events
-from rebuy.sources.tables import load_inputs, read_log_lines, read_table
+from rebuy.sources.tables import load_inputs, read_csv_table, read_log_lines, read_table, write_csv_table
 
 
 def load_export_lines(
@@ -151,3 +152,14 @@ def write_feature_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 FEATURES_AFTER_INGEST_SQL = features_keep_sql("(" + INGEST_LOG_LINES_SQL + ")")
+
+
+def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """The activity log exported as CSV and read back with its types: the
+    text path the original jobs load their inputs through."""
+    target = output_path(spark, "csv", "activity")
+    write_csv_table(read_table(spark, folder, "activity"), target)
+    return read_csv_table(spark, target, schemas.ACTIVITY_SCHEMA)
+
+
+CSV_ROUNDTRIP_SQL = "SELECT log_seq, user_id, item_id, cat_id, seller_id, brand_id, time_stamp, action_type FROM activity"

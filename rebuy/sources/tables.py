@@ -67,3 +67,35 @@ def load_inputs(spark: SparkSession, folder: str) -> Inputs:
 
 def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "log_lines")
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A CSV export with a header, conformed to ``schema``.
+
+    Every field is read as text and columns are matched to the schema by
+    name (white space and case ignored), so reordered exports read correctly;
+    integers written as ``6.0`` or day tokens as ``0829`` are cast through a
+    decimal rather than turned into null; fractions and words become null. Columns the file lacks are null.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    by_name = {c.strip().lower(): c for c in raw.columns}
+    cols = []
+    for field in schema.fields:
+        source = by_name.get(field.name.lower())
+        if source is None:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        text = F.trim(F.col(f"`{source}`"))
+        if isinstance(field.dataType, T.IntegralType):
+            number = text.try_cast("decimal(38,10)")
+            # Whole numbers only: 6.0 reads as 6, 6.5 as null.
+            value = F.when(number == F.floor(number), number)
+        else:
+            value = text
+        cols.append(value.try_cast(field.dataType).alias(field.name))
+    return raw.select(cols)
+
+
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a CSV folder with a header, replacing earlier output."""
+    df.write.mode("overwrite").option("header", True).csv(path)
