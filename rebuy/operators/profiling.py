@@ -104,9 +104,10 @@ def label_balance(pairs: DataFrame) -> DataFrame:
 def pair_coverage(pair_tables: dict[str, DataFrame], activity: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per pair table: rows, rows without any activity, rows without a profile.
 
-    The activity side is reduced to its distinct keyed pairs (partial
-    aggregation before the shuffle), the profile side to distinct users;
-    both joins keep every pair row exactly once.
+    The pair tables are stacked first, so the log is reduced once to its
+    distinct keyed pairs (partial aggregation before the shuffle) and the
+    profiles once to distinct users; both left joins keep every pair row
+    exactly once.
     """
     active = (
         activity.where(F.col("user_id").isNotNull() & F.col("seller_id").isNotNull())
@@ -115,26 +116,25 @@ def pair_coverage(pair_tables: dict[str, DataFrame], activity: DataFrame, profil
         .withColumn("__active", F.lit(True))
     )
     profiled = profiles.select(F.col("user_id").alias("__p_user")).distinct().withColumn("__profiled", F.lit(True))
-    parts = []
-    for name, pairs in pair_tables.items():
-        keyed = pairs.select("user_id", "merchant_id")
-        with_act = keyed.join(
-            active, (F.col("user_id") == F.col("__a_user")) & (F.col("merchant_id") == F.col("__a_merchant")), "left"
-        )
-        with_both = with_act.join(profiled, F.col("user_id") == F.col("__p_user"), "left")
-        parts.append(
-            with_both.agg(
-                F.count(F.lit(1)).alias("n_pairs"),
-                F.count_if(F.col("__active").isNull()).alias("n_without_activity"),
-                F.count_if(F.col("__profiled").isNull()).alias("n_without_profile"),
-            ).select(
-                F.lit(name).alias("table_name"),
-                F.col("n_pairs").cast("bigint"),
-                F.col("n_without_activity").cast("bigint"),
-                F.col("n_without_profile").cast("bigint"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    stacked = reduce(
+        DataFrame.unionByName,
+        [pairs.select(F.lit(name).alias("table_name"), "user_id", "merchant_id") for name, pairs in pair_tables.items()],
+    )
+    with_act = stacked.join(
+        active, (F.col("user_id") == F.col("__a_user")) & (F.col("merchant_id") == F.col("__a_merchant")), "left"
+    )
+    with_both = with_act.join(profiled, F.col("user_id") == F.col("__p_user"), "left")
+    counts = with_both.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.count_if(F.col("__active").isNull()).alias("n_without_activity"),
+        F.count_if(F.col("__profiled").isNull()).alias("n_without_profile"),
+    )
+    # An empty pair table still gets its row of zeros.
+    names = stacked.sparkSession.createDataFrame([(n,) for n in pair_tables], "table_name STRING")
+    measures = ["n_pairs", "n_without_activity", "n_without_profile"]
+    return names.join(F.broadcast(counts), "table_name", "left").select(
+        "table_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in measures]
+    )
 
 
 def preview(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
