@@ -9,7 +9,7 @@ Missing-value rules (``missing``):
 
 - ``'keep'``: leave nulls.
 - ``'ffill'``: fill each feature column from the previous pair in
-  ``pair_seq`` order, across users, as the original scripts do. This gives a
+  ``pair_seq`` order, across users (the classic behaviour). This gives a
   pair with no activity the counts of an unrelated pair; it is kept for
   parity.
 - ``'zero'`` (recommended): absent activity counts 0, an absent profile -1.

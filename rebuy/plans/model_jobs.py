@@ -464,7 +464,7 @@ def tune_adaboost(train: DataFrame, grid: dict[str, list] = ADABOOST_GRID, k: in
 
 
 def train_tuned_adaboost(spark: SparkSession, folder: str, grid: dict[str, list] = ADABOOST_GRID) -> DataFrame:
-    """The AdaBoost version: log filled forward, mean-filled profiles, 80%
+    """The tuned AdaBoost job: log filled forward, mean-filled profiles, 80%
     training, grid-searched Real AdaBoost, holdout accuracy."""
     matrix = model_input(spark, folder, fill_log=True, profile_fill="mean")
     rows = with_sides(matrix, _holdout_sides(spark, folder, STACK_TEST_FRACTION))

@@ -156,7 +156,7 @@ FEATURES_AFTER_INGEST_SQL = features_keep_sql("(" + INGEST_LOG_LINES_SQL + ")")
 
 def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The activity log exported as CSV and read back with its types: the
-    text path the original jobs load their inputs through."""
+    text path by which CSV exports of the inputs are loaded."""
     target = output_path(spark, "csv", "activity")
     write_csv_table(read_table(spark, folder, "activity"), target)
     return read_csv_table(spark, target, schemas.ACTIVITY_SCHEMA)

@@ -1,5 +1,6 @@
 """A hand-worked example of the feature rules: null keys, null items, unknown
-action codes, pairs without activity or profile, and forward fill."""
+action codes, pairs without activity or profile, and forward fill. The rows
+are made up for the test."""
 
 import pytest
 
