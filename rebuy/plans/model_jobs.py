@@ -35,7 +35,7 @@ from rebuy.operators.splits import (
     stratified_folds,
 )
 from rebuy.plans.features import FEATURES_FFILL_SQL, build_features, feature_matrix, leftover_fill
-from rebuy.session import materialize, output_path
+from rebuy.session import materialize, output_path, right_size
 from rebuy.sources.tables import load_inputs
 
 BOOSTING_TEST_FRACTION = 0.55
@@ -50,7 +50,7 @@ def model_input(spark: SparkSession, folder: str, fill_log: bool = False, profil
     t = load_inputs(spark, folder)
     feats = build_features(t.labelled_pairs, t.profiles, t.activity, missing="ffill", fill_log=fill_log,
                            profile_fill=profile_fill)
-    return materialize(est.with_vector(feature_matrix(feats)))
+    return right_size(materialize(est.with_vector(feature_matrix(feats))))
 
 
 def with_sides(matrix: DataFrame, sides: DataFrame) -> DataFrame:
@@ -175,7 +175,7 @@ def tune_boosting(spark: SparkSession, folder: str, grid: dict[str, list] = BOOS
     train_sel = selector.transform(train)
     train_pairs = train_sel.select("pair_seq", "label").distinct()
     folds = stratified_folds(train_pairs, ["pair_seq"], "label", k=3).select("pair_seq", "fold")
-    train_folds = materialize(train_sel.join(folds, "pair_seq"))
+    train_folds = right_size(materialize(train_sel.join(folds, "pair_seq")))
     scores, model = cross_validate_boosting(train_folds, grid_settings(grid), "selected_vec")
     best = best_setting(scores)
     scored = model.transform(selector.transform(test)).withColumn(
@@ -328,10 +328,10 @@ def vote_table(matrix: DataFrame, pairs: DataFrame, save_to: str | None = None)
     for model in models:
         scored = model.transform(scored)
     prefixes = ["mlp", "logistic", "tree", "forest", "gbt"]
-    votes = materialize(scored.select(
+    votes = right_size(materialize(scored.select(
         "pair_seq", "side", "label",
         *[(est.class1_probability(p) > 0.5).cast("int").alias(v) for p, v in zip(prefixes, VOTE_COLUMNS)],
-    ))
+    )))
     return votes, n_base
 
 
@@ -433,7 +433,7 @@ def tune_adaboost(train: DataFrame, grid: dict[str, list] = ADABOOST_GRID, k: in
     """
     pairs = train.select("pair_seq", "label").distinct()
     folds = stratified_folds(pairs, ["pair_seq"], "label", k=k).select("pair_seq", "fold")
-    data = materialize(train.join(folds, "pair_seq"))
+    data = right_size(materialize(train.join(folds, "pair_seq")))
     max_rounds = max(grid["rounds"])
     jobs = list(itertools.product(grid["learning_rate"], grid["max_depth"], range(k)))
 

@@ -96,3 +96,15 @@ def materialize(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def right_size(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """Merge the partitions of a materialized table down to about
+    ``rows_per_partition`` rows each (never adding partitions).
+
+    Iterative model fitting runs several Spark jobs per iteration, so a small
+    training table spread over many tiny partitions pays task overhead on
+    every pass; a large one keeps its parallelism.
+    """
+    wanted = max(1, -(-df.count() // rows_per_partition))
+    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
