@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebuy import schemas
 from rebuy.operators import aggregates
 from rebuy.operators.cleaning import clean_profiles
 from rebuy.operators.fill import forward_fill
@@ -125,5 +124,3 @@ def pair_activity_features(spark: SparkSession, folder: str) -> DataFrame:
 def approx_pair_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.approx_pair_distinct_counts(read_table(spark, folder, "activity"))
 
-
-FEATURE_COLUMNS = ["pair_seq", "user_id", "merchant_id", "label"] + schemas.FEATURES

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from rebuy import schemas
 from rebuy.models import estimators as est
 from rebuy.models.adaboost import RealAdaBoost, RealAdaBoostModel, leaf_score
-from rebuy.models.evaluation import accuracy, majority_rate_expr
+from rebuy.models.evaluation import accuracy, accuracy_report, majority_rate_expr
 from rebuy.models.selection import importance_table, importances_of, selected_positions, slicer
 from rebuy.models.tuning import BOOSTING_GRID, Score, best_setting, cross_validate_boosting, grid_settings
 from rebuy.operators.splits import (
@@ -242,11 +242,7 @@ def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """A fixed rule (purchase_times >= 2) scored on the boosting holdout."""
     _, test = _boosting_train_test(spark, folder)
     purchases = F.col("features")[schemas.FEATURES.index("purchase_times")]
-    return test.withColumn("prediction", (purchases >= 2).cast("int")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-        majority_rate_expr().alias("majority_rate"),
-    )
+    return accuracy_report(test.withColumn("prediction", (purchases >= 2).cast("int")))
 
 
 # Scoring ------------------------------------------------------------------

@@ -41,7 +41,6 @@ REASON_MISSING_LOG_SEQ = "missing_log_seq"
 # text; Java's "$" would also match before a trailing carriage return.
 NUMBER_PATTERN = r"^-?[0-9]+([.]0+)?\z"
 _TRIM_PATTERN = r"^[ \t]+|[ \t]+$"
-_QUOTED_PATTERN = r'^"(.*)"$'
 
 
 def _strip_cr(c: Column) -> Column:

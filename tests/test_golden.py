@@ -101,3 +101,10 @@ def test_duplicate_profiles_fan_out(spark, tables):
     rows = build_features(pairs, doubled, activity, missing="ffill").where("pair_seq = 2").collect()
     assert sorted((r["age_range"], r["gender"]) for r in rows) == [(3, 0), (5, 1)]
     assert {r["total_logs"] for r in rows} == {4}
+
+
+def test_preview_is_a_top_n_report(spark, tables):
+    from rebuy.operators.profiling import preview
+
+    _, _, pairs = tables
+    assert [r["pair_seq"] for r in preview(pairs, "pair_seq", 3).collect()] == [1, 2, 3]

@@ -141,3 +141,14 @@ def test_builtin_model_survives_save_and_load(spark, data, tmp_path):
     loaded = GBTClassificationModel.load(str(tmp_path / "gbt"))
     p = lambda m: [r["p1"] for r in m.transform(test).withColumn("p1", est.class1_probability("gbt")).orderBy("pair_seq").collect()]
     assert p(model) == pytest.approx(p(loaded))
+
+
+def test_prefix_scoring_matches_one_fit_per_setting(spark, data):
+    from rebuy.models.tuning import cross_validate_boosting_full
+
+    train, _ = data
+    folded = train.withColumn("fold", (F.col("pair_seq") % 3).cast("int"))
+    settings = [Setting(2, 0.3, 2), Setting(5, 0.3, 2)]
+    prefix, _ = cross_validate_boosting(folded, settings, "vec", seed=7, parallelism=2)
+    full, _ = cross_validate_boosting_full(folded, settings, "vec", seed=7, parallelism=2)
+    assert [s.mean_accuracy for s in prefix] == pytest.approx([s.mean_accuracy for s in full])

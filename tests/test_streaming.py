@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import sf_dir
 from rebuy.operators.aggregates import merchant_action_counts, pair_activity_features
 from rebuy.operators.ingest import dedupe_activity, merge_events
-from rebuy.sources.export_lines import classify_lines, valid_events
+from rebuy.sources.export_lines import classify_lines, quarantined_lines, valid_events
 from rebuy.sources.tables import read_log_lines, read_table
 from rebuy.streaming import aggregates, ingest
 from rebuy.streaming.sources import activity_stream, log_lines_stream
@@ -52,6 +52,7 @@ def test_ingest_stream_resumes_after_stop(spark, folder):
     got = ingest.resolved_log(spark, activity, f"{work}/out")
     want = merge_events(activity, valid_events(classify_lines(lines)))
     assert _rows(got) == _rows(want)
+    assert _rows(ingest.quarantine_table(spark, f"{work}/out")) == _rows(quarantined_lines(classify_lines(lines)))
 
 
 def _activity_in_parts(spark, folder, work, parts=3):
