@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rebuy import schemas
 from rebuy.operators import profiling
 from rebuy.operators.cleaning import clean_profiles
-from rebuy.operators.ingest import dedupe_activity, merge_events
+from rebuy.operators.ingest import dedupe_activity, new_events
 from rebuy.operators.splits import PAIR_KEYS, holdout_split, stacking_split, stratified_folds
 from rebuy.plans.features import build_features, features_keep_sql
 from rebuy.session import materialize, output_path
@@ -17,21 +17,23 @@ from rebuy.sources.tables import load_inputs, read_csv_table, read_log_lines, re
 
 
 def load_export_lines(
-    spark: SparkSession, activity: DataFrame, log_lines: DataFrame, activity_out: str, quarantine_out: str
+    spark: SparkSession, activity: DataFrame, log_lines: DataFrame, inserted_out: str, quarantine_out: str
 ) -> DataFrame:
-    """Validate export lines, write the quarantine and the merged log, and
-    return the merged log as written.
-
-    Both outputs are replaced on every run and computed only from the
-    inputs, so a run stopped half-way and started again neither loses lines
-    nor inserts an event twice; running on the merged output inserts nothing.
-    The classified lines are checkpointed because both writes read them.
+    """Validate export lines, write the quarantine and the newly inserted
+    events, and return the merged log: ``activity`` plus those events.
+
+    Only the new events are written (their own files beside the log), so the
+    cost follows the size of the exports, not of the whole log. Both outputs
+    are recomputed from the inputs and replaced on every run, so a run stopped
+    half-way and started again neither loses lines nor inserts an event twice;
+    running on the merged log inserts nothing. The classified lines are
+    checkpointed because both writes read them.
     """
     classified = materialize(classify_lines(log_lines))
     quarantined_lines(classified).write.mode("overwrite").parquet(quarantine_out)
-    merged = merge_events(activity, valid_events(classified))
-    merged.write.mode("overwrite").parquet(activity_out)
-    return spark.read.parquet(activity_out)
+    new_events(activity, valid_events(classified)).write.mode("overwrite").parquet(inserted_out)
+    inserted = spark.read.schema(schemas.ACTIVITY_SCHEMA).parquet(inserted_out)
+    return activity.select(*schemas.ACTIVITY_COLUMNS).unionByName(inserted)
 
 
 def ingest_log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +42,7 @@ def ingest_log_lines(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         read_table(spark, folder, "activity"),
         read_log_lines(spark, folder),
-        output_path(spark, "ingest", "activity"),
+        output_path(spark, "ingest", "inserted_events"),
         output_path(spark, "ingest", "quarantine"),
     )
 
