@@ -10,12 +10,15 @@
   writes two partial tables under its batch id: additive counts per pair,
   and the distinct (pair, kind, value) rows. A rerun of a batch overwrites
   its own folder, so restarts never double-count. Readers merge the
-  partials: counts are summed and distinct values counted once.
+  partials: counts are summed and distinct values counted once. A periodic
+  compaction folds everything so far into a snapshot, so readers merge one
+  snapshot plus the later batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rebuy import schemas
@@ -65,18 +68,76 @@ def stream_pair_partials(events: DataFrame, output: str, checkpoint: str) -> Non
     run_to_end(writer)
 
 
-def merge_pair_partials(spark: SparkSession, output: str) -> DataFrame:
-    """The eight pair features from the partial tables written so far."""
-    counts = spark.read.parquet(f"{output}/counts")
-    values = spark.read.parquet(f"{output}/values").drop("batch_id").distinct()
-    summed = counts.groupBy("user_id", "merchant_id").agg(
+def _latest_snapshot(spark: SparkSession, output: str) -> tuple[int, DataFrame | None, DataFrame | None]:
+    """The newest compacted snapshot under ``output``: (last batch id, counts, values)."""
+    try:
+        marks = spark.read.parquet(f"{output}/snapshots/counts").select("upto").distinct().collect()
+    except AnalysisException:
+        return -1, None, None
+    if not marks:
+        return -1, None, None
+    upto = max(r["upto"] for r in marks)
+    counts = spark.read.parquet(f"{output}/snapshots/counts").where(F.col("upto") == upto).drop("upto")
+    values = spark.read.parquet(f"{output}/snapshots/values").where(F.col("upto") == upto).drop("upto")
+    return upto, counts, values
+
+
+def _partials(spark: SparkSession, output: str, until: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Counts and distinct values of the snapshot plus every later batch (up
+    to batch ``until`` when given)."""
+    upto, snap_counts, snap_values = _latest_snapshot(spark, output)
+    window = F.col("batch_id") > upto
+    if until is not None:
+        window = window & (F.col("batch_id") <= until)
+    counts = spark.read.parquet(f"{output}/counts").where(window).drop("batch_id")
+    values = spark.read.parquet(f"{output}/values").where(window).drop("batch_id")
+    if snap_counts is not None:
+        counts = snap_counts.unionByName(counts)
+        values = snap_values.unionByName(values)
+    return counts, values
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("user_id", "merchant_id").agg(
         F.sum("total_logs").alias("total_logs"),
         F.sum("n_actions").alias("n_actions"),
         *[F.sum(name).alias(name) for name in schemas.ACTION_CODES],
     )
-    distinct = values.groupBy("user_id", "merchant_id").pivot("kind", list(schemas.DISTINCT_FEATURES.values())).agg(
-        F.count(F.lit(1))
+
+
+def compact_pair_partials(spark: SparkSession, output: str) -> int:
+    """Fold the snapshot and all batches written so far into a new snapshot.
+
+    Readers then merge one snapshot plus the batches after it, so the merge
+    cost stops growing with the number of batches. Earlier partial folders are
+    left in place (a retention policy may remove them); nothing is deleted.
+    Returns the last batch id the snapshot covers (-1 if there is none yet).
+    """
+    try:
+        ids = spark.read.parquet(f"{output}/counts").select("batch_id").distinct().collect()
+    except AnalysisException:
+        return -1
+    if not ids:
+        return -1
+    upto = max(r["batch_id"] for r in ids)
+    # Only batches up to the mark: a stream may add batches while this runs.
+    counts, values = _partials(spark, output, until=upto)
+    _summed(counts).withColumn("upto", F.lit(upto)).write.mode("overwrite").parquet(
+        f"{output}/snapshots/counts/upto={upto}"
+    )
+    values.distinct().withColumn("upto", F.lit(upto)).write.mode("overwrite").parquet(
+        f"{output}/snapshots/values/upto={upto}"
     )
+    return upto
+
+
+def merge_pair_partials(spark: SparkSession, output: str) -> DataFrame:
+    """The eight pair features from the latest snapshot and the batches after it."""
+    counts, values = _partials(spark, output)
+    summed = _summed(counts)
+    distinct = values.distinct().groupBy("user_id", "merchant_id").pivot(
+        "kind", list(schemas.DISTINCT_FEATURES.values())
+    ).agg(F.count(F.lit(1)))
     joined = summed.join(distinct, ["user_id", "merchant_id"], "left")
     has_action = F.col("n_actions") > 0
     return joined.select(

@@ -68,6 +68,14 @@ def test_stream_aggregates_match_batch(spark, folder):
     work = tempfile.mkdtemp(prefix="rebuy-stream-test-")
     activity, incoming = _activity_in_parts(spark, folder, work)
 
+    aggregates.stream_pair_partials(activity_stream(spark, incoming, max_files_per_trigger=1), f"{work}/pf", f"{work}/pf_ckpt")
+    assert _rows(aggregates.merge_pair_partials(spark, f"{work}/pf")) == _rows(pair_activity_features(activity))
+    # Compaction leaves the merged features unchanged, also with later batches.
+    assert aggregates.compact_pair_partials(spark, f"{work}/pf") >= 0
+    assert _rows(aggregates.merge_pair_partials(spark, f"{work}/pf")) == _rows(pair_activity_features(activity))
+    # A late file repeating some events arrives after the compaction.
+    _drop_file(activity.limit(50), f"{incoming}/activity_extra.parquet")
+    activity = activity.unionByName(spark.read.parquet(f"{incoming}/activity_extra.parquet"))
     aggregates.stream_pair_partials(activity_stream(spark, incoming, max_files_per_trigger=1), f"{work}/pf", f"{work}/pf_ckpt")
     assert _rows(aggregates.merge_pair_partials(spark, f"{work}/pf")) == _rows(pair_activity_features(activity))
 
