@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,13 +69,49 @@ def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "log_lines")
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+# Bits kept for a row's position inside one file block when building a
+# file-order column: the row counter of ``monotonically_increasing_id``.
+_ROW_BITS = 33
+
+
+def with_file_order(raw: DataFrame, order_col: str) -> DataFrame:
+    """Add ``order_col``, a BIGINT that grows with the rows' order in the files.
+
+    Spark keeps no row order, and it packs file blocks into tasks by size, so
+    ``monotonically_increasing_id`` alone does not follow the file. Blocks are
+    ranked by (file path, block start) in a small table with one row per
+    block (broadcast; it grows with the number of blocks, not rows), and the
+    row counter, which rises in file order inside a block, fills the low bits.
+    Persist the result, so that the order is taken from one scan.
+    """
+    scanned = raw.select(
+        "*",
+        F.col("_metadata.file_path").alias("__file"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__mono"),
+    )
+    blocks = scanned.select("__file", "__block").distinct()
+    ranked = blocks.withColumn(
+        "__block_rank", F.row_number().over(Window.orderBy("__file", "__block")).cast("bigint")
+    )
+    low = F.col("__mono").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    order = F.shiftleft(F.col("__block_rank"), _ROW_BITS) + low
+    return (
+        scanned.join(F.broadcast(ranked), ["__file", "__block"])
+        .withColumn(order_col, order)
+        .drop("__file", "__block", "__mono", "__block_rank")
+    )
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, order_col: str | None = None) -> DataFrame:
     """A CSV export with a header, conformed to ``schema``.
 
     Every field is read as text and columns are matched to the schema by
     name (white space and case ignored), so reordered exports read correctly;
     integers written as ``6.0`` or day tokens as ``0829`` are cast through a
-    decimal rather than turned into null; fractions and words become null. Columns the file lacks are null.
+    decimal rather than turned into null; fractions and words become null.
+    Columns the file lacks are null. ``order_col`` adds a file-order column
+    (see :func:`with_file_order`) for files that carry none.
     """
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     by_name = {c.strip().lower(): c for c in raw.columns}
@@ -93,6 +129,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
         else:
             value = text
         cols.append(value.try_cast(field.dataType).alias(field.name))
+    if order_col is not None:
+        return with_file_order(raw, order_col).select(*cols, order_col)
     return raw.select(cols)
 
 

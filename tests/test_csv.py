@@ -26,3 +26,19 @@ def test_round_trip(spark, tmp_path):
     back = read_csv_table(spark, str(tmp_path / "out"), schemas.ACTIVITY_SCHEMA)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
     assert back.schema == schemas.ACTIVITY_SCHEMA
+
+
+def test_file_order_column_follows_the_file(spark, tmp_path):
+    # Several blocks per file and two files, so tasks pack blocks out of order.
+    for k in range(2):
+        lines = ["log_seq,user_id"] + [f"{k * 100000 + i},{i % 7}" for i in range(20000)]
+        (tmp_path / f"part{k}.csv").write_text("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = read_csv_table(spark, str(tmp_path), schemas.ACTIVITY_SCHEMA, order_col="row_seq")
+        rows = df.select("log_seq", "row_seq").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_order = [r["log_seq"] for r in sorted(rows, key=lambda r: r["row_seq"])]
+    assert by_order == sorted(by_order)
+    assert len({r["row_seq"] for r in rows}) == len(rows) == 40000
