@@ -1,9 +1,9 @@
 """Profile cleaning: unknown codes to null, constant, mode and mean fills.
 
 The fills that need a column statistic (mode, mean) compute it with one
-global aggregate whose result is a single row; that row is cross-joined as a
-broadcast, so the statistic never travels through the driver and the plan
-stays lazy.
+aggregate per column (combined map-side); only that single value per column
+reaches the driver, and it is applied as a literal, so the rows are never
+joined to anything.
 """
 
 from __future__ import annotations
@@ -26,40 +26,40 @@ def fill_constant(df: DataFrame, values: dict[str, object]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in values.items()})
 
 
-def _fill_from_statistic(df: DataFrame, stats: DataFrame, cols: list[str], out_type: str | None) -> DataFrame:
-    stat_names = {c: f"__stat_{c}" for c in cols}
-    stats = stats.select([F.col(c).alias(stat_names[c]) for c in cols])
-    joined = df.crossJoin(F.broadcast(stats))
+def _fill_with(df: DataFrame, stats: dict[str, object], out_type: str | None) -> DataFrame:
     filled = {}
-    for c in cols:
-        value = F.col(c) if out_type is None else F.col(c).cast(out_type)
-        filled[c] = F.coalesce(value, F.col(stat_names[c]))
-    return joined.withColumns(filled).drop(*stat_names.values())
-
+    for c, value in stats.items():
+        column = F.col(c) if out_type is None else F.col(c).cast(out_type)
+        target = out_type or df.schema[c].dataType
+        filled[c] = column if value is None else F.coalesce(column, F.lit(value).cast(target))
+    return df.withColumns(filled)
 
-def impute_mode(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Fill nulls with each column's most frequent non-null value.
 
-    Every row counts, repeats included; ties go to the smallest value. A
-    column with no non-null value keeps its nulls. The mode comes from a
-    per-column count (map-side combined), so no value set is held in one
-    task.
-    """
-    stats = None
+def column_modes(df: DataFrame, cols: list[str]) -> dict[str, object]:
+    """Each column's most frequent non-null value (ties to the smallest), or
+    None for a column without values. Every row counts, repeats included."""
+    modes = {}
     for c in cols:
         counts = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n"))
         # Highest count first, then the smallest value.
-        best = counts.agg(F.min_by(F.col(c), F.struct(-F.col("n"), F.col(c))).alias(c))
-        stats = best if stats is None else stats.crossJoin(best)
-    if stats is None:
-        return df
-    return _fill_from_statistic(df, stats, cols, None)
+        modes[c] = counts.agg(F.min_by(F.col(c), F.struct(-F.col("n"), F.col(c)))).first()[0]
+    return modes
+
+
+def column_means(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
+    """Each column's mean of non-null values, or None for a column without values."""
+    row = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    return {c: row[c] for c in cols}
+
+
+def impute_mode(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Fill nulls with each column's most frequent non-null value."""
+    return _fill_with(df, column_modes(df, cols), None)
 
 
 def impute_mean(df: DataFrame, cols: list[str]) -> DataFrame:
     """Fill nulls with each column's mean of non-null values; columns become doubles."""
-    stats = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols])
-    return _fill_from_statistic(df, stats, cols, "double")
+    return _fill_with(df, column_means(df, cols), "double")
 
 
 def clean_profiles(profiles: DataFrame, fill: str = "constant") -> DataFrame:
