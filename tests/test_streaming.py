@@ -45,6 +45,8 @@ def test_ingest_stream_resumes_after_stop(spark, folder):
         if i == cut:
             out, ckpt = f"{work}/out", f"{work}/ckpt"
             ingest.stream_load_export_lines(spark, log_lines_stream(spark, incoming), activity, out, ckpt)
+            # Fold the first batches into a snapshot before the rest arrives.
+            assert ingest.compact_inserted(spark, out) >= 0
         _drop_file(lines.where(F.col("file_name") == name), f"{incoming}/log_lines_{i:03d}.parquet")
     ingest.stream_load_export_lines(spark, log_lines_stream(spark, incoming), activity, f"{work}/out", f"{work}/ckpt")
     # A rerun with nothing new changes nothing.
