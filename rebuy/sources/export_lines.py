@@ -36,13 +36,27 @@ REASON_FIELD_COUNT = "field_count"
 REASON_BAD_VALUE = "bad_value"
 REASON_MISSING_LOG_SEQ = "missing_log_seq"
 
-# A cleaned field that is a valid number: optional minus, ASCII digits,
-# optionally a point followed only by zeros. "\z" is the very end of the
-# text; Java's "$" would also match before a trailing carriage return.
-NUMBER_PATTERN = r"^-?[0-9]+([.]0+)?\z"
 _TRIM_PATTERN = r"^[ \t]+|[ \t]+$"
 
 
+# One field as the line rules accept it: optional white space, then either
+# a number (or nothing) in one pair of double quotes, or a bare number (or
+# nothing), then optional white space.
+_NUMBER = r"-?[0-9]+(?:[.]0+)?"
+_FIELD = rf'[ \t]*(?:"(?:{_NUMBER})?"|(?:{_NUMBER})?)[ \t]*'
+# A line of eight such fields; "\z" is the very end of the text.
+ALL_NUMBERS_PATTERN = rf"^{_FIELD}(?:,{_FIELD}){{7}}\z"
+# A line of eight word-like fields: a candidate copy of the header.
+HEADER_LIKE_PATTERN = r"^[ \t]*[a-z_]+[ \t]*(?:,[ \t]*[a-z_]+[ \t]*){7}\z"
+
+
+def _clean_field(c: Column) -> Column:
+    """Trim white space, then drop one pair of enclosing double quotes."""
+    trimmed = F.regexp_replace(c, _TRIM_PATTERN, "")
+    quoted = (F.length(trimmed) >= 2) & trimmed.startswith('"') & trimmed.endswith('"')
+    return F.when(quoted, trimmed.substr(F.lit(2), F.length(trimmed) - 2)).otherwise(trimmed)
+
+
 def _strip_cr(c: Column) -> Column:
     return F.regexp_replace(c, r"\r\z", "")
 
@@ -51,15 +65,6 @@ def _trim_sql(x: str) -> str:
     return f"regexp_replace({x}, '{_TRIM_PATTERN}', '')"
 
 
-def _clean_field_sql(x: str) -> str:
-    """SQL for: trim white space, then drop one pair of enclosing quotes."""
-    trimmed = _trim_sql(x)
-    return (
-        f"(CASE WHEN length({trimmed}) >= 2 AND {trimmed} LIKE '\"%\"' "
-        f"THEN substring({trimmed}, 2, length({trimmed}) - 2) ELSE {trimmed} END)"
-    )
-
-
 def classify_lines(log_lines: DataFrame) -> DataFrame:
     """Every line with ``status`` and, for data lines, the eight typed values.
 
@@ -74,20 +79,18 @@ def classify_lines(log_lines: DataFrame) -> DataFrame:
     )
     with_header = lines.join(headers, F.col("file_name") == F.col("__h_file"), "left").drop("__h_file")
 
-    cleaned = F.expr(f"transform(__fields, x -> {_clean_field_sql('x')})")
-    with_clean = with_header.withColumn("__clean", cleaned)
-
     canonical = F.array_sort(F.array(*[F.lit(c) for c in schemas.ACTIVITY_COLUMNS]))
     normalised = F.expr(f"transform(__fields, x -> lower({_trim_sql('x')}))")
-    is_header_copy = (F.size("__fields") == len(schemas.ACTIVITY_COLUMNS)) & (F.array_sort(normalised) == canonical)
-    # Backslashes doubled for the SQL string literal.
-    sql_pattern = NUMBER_PATTERN.replace("\\", "\\\\")
-    all_numbers = F.expr(f"forall(__clean, x -> x = '' OR x RLIKE '{sql_pattern}')")
+    # The cheap pattern gate runs first, so the per-field check only runs on
+    # lines that look like a header.
+    looks_like_header = F.lower(F.col("__text")).rlike(HEADER_LIKE_PATTERN)
+    is_header_copy = looks_like_header & (F.array_sort(normalised) == canonical)
+    all_numbers = F.col("__text").rlike(ALL_NUMBERS_PATTERN)
 
     values = {}
     for name in schemas.ACTIVITY_COLUMNS:
         pos = F.array_position(F.col("__names"), name).cast("int")
-        raw = F.when(pos > 0, F.try_element_at(F.col("__clean"), pos))
+        raw = F.when(pos > 0, _clean_field(F.try_element_at(F.col("__fields"), pos)))
         digits = F.regexp_replace(raw, r"\.0+$", "")
         target = "int" if name in schemas.INT_ACTIVITY_COLUMNS else "bigint"
         values[name] = F.when(raw != "", digits.try_cast(target))
@@ -101,7 +104,7 @@ def classify_lines(log_lines: DataFrame) -> DataFrame:
         .when(values["log_seq"].isNull(), F.lit(REASON_MISSING_LOG_SEQ))
         .otherwise(F.lit(STATUS_VALID))
     )
-    return with_clean.select("file_name", "line_no", "line", status.alias("status"),
+    return with_header.select("file_name", "line_no", "line", status.alias("status"),
                              *[v.alias(k) for k, v in values.items()])
 
 
