@@ -110,7 +110,7 @@ def repeated_runs(documents: DataFrame, length: int = LENGTH, keep_first: bool =
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     anchors = stored(_anchor_rows(texts, length), "anchors")
     often = anchors.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    met = stored(anchors.join(often, "gram"), "repeated_anchors")
+    met = stored(anchors.join(often, "gram", "left_semi"), "repeated_anchors")
 
     kinds = stored(met.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("least")), "surroundings")
     unlike = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
@@ -124,10 +124,10 @@ def repeated_runs(documents: DataFrame, length: int = LENGTH, keep_first: bool =
 
     windows = stored(_windows(texts.join(asked, "doc_id"), length), "windows")
     place = F.struct("doc_id", "start")
-    again = windows.groupBy("window").agg(F.count("*").alias("n"), F.min(place).alias("least")).where("n > 1").drop("n")
-    borders = windows.join(again, "window")
     if keep_first:
-        borders = borders.where(place != F.col("least"))
+        borders = windows.join(windows.groupBy("window").agg(F.min(place).alias("least")), "window").where(place != F.col("least"))
+    else:
+        borders = windows.join(windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1"), "window", "left_semi")
     borders = borders.select("doc_id", "start", (F.col("start") + length).alias("end"))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
