@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rebuy.llm import chat_format, decontamination, license_scan, near_duplicates, packing, quality_rules, repeated_passages, sharding, token_files
+from rebuy.llm import chat_format, decontamination, license_scan, near_duplicates, packing, quality_classifier, quality_rules, repeated_passages, sharding, token_files
 from rebuy.session import fresh_output_path
 
 
@@ -30,6 +30,11 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(_documents(spark, folder))
 
 
+def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the quality of all documents with a network that reads their bytes."""
+    return quality_classifier.classify(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove every byte of passages of 400 bytes that stand more than once."""
     return repeated_passages.removal_report(_documents(spark, folder))
