@@ -100,7 +100,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity:
     first = spark.createDataFrame(list(base.items()), "length bigint, base bigint")
     rest = spark.createDataFrame(places, "length bigint, slot bigint, rest_sequence bigint, rest_offset bigint")
     k = F.floor(F.lit(capacity) / length)
-    slotted = pieces.join(offsets.join(F.broadcast(first), "length"), ["worker", "length"]).withColumn("slot", F.col("before") + F.col("number"))
+    slotted = pieces.join(offsets, ["worker", "length"]).join(F.broadcast(first), "length").withColumn("slot", F.col("before") + F.col("number"))
     return slotted.join(F.broadcast(rest), ["length", "slot"], "left").select(
         "doc_id", "start", "length", "ids", "doc_tokens",
         F.coalesce("rest_sequence", F.col("base") + F.floor(F.col("slot") / k)).alias("sequence_id"),
