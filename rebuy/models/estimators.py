@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
-    DecisionTreeClassifier,
     GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
-    RandomForestClassifier,
 )
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,19 +64,29 @@ def logistic(c: float = 1.0, n_rows: int = 1, prefix: str = "logistic") -> Logis
     ), prefix)
 
 
-def decision_tree(max_depth: int = 4, seed: int = 0, prefix: str = "tree", max_bins: int = 32) -> DecisionTreeClassifier:
-    return _named(
-        DecisionTreeClassifier(maxDepth=max_depth, impurity="gini", seed=seed, maxBins=max_bins, **_common(prefix)), prefix
-    )
+def _with_leaf_shares(regressor, prefix: str) -> Pipeline:
+    """A tree model fitted to the 0/1 label, whose prediction is the class-1 share
+    of its leaves, as a classifier's probability column.
+
+    For that label variance splits as Gini does, and Spark's classifiers would
+    merge sibling leaves that vote alike, which loses their shares.
+    """
+    share, other = f"{prefix}_share", f"{prefix}_other"
+    regressor.setFeaturesCol(FEATURES_COL).setLabelCol(LABEL_COL).setPredictionCol(share)
+    both = SQLTransformer(statement=f"SELECT *, 1 - {share} AS {other}, CAST({share} > 0.5 AS DOUBLE) AS {prefix}_prediction FROM __THIS__")
+    return Pipeline(stages=[regressor, both, VectorAssembler(inputCols=[other, share], outputCol=f"{prefix}_probability")])
+
+
+def decision_tree(max_depth: int = 4, seed: int = 0, prefix: str = "tree", max_bins: int = 32) -> Pipeline:
+    return _with_leaf_shares(DecisionTreeRegressor(maxDepth=max_depth, seed=seed, maxBins=max_bins), prefix)
 
 
 def random_forest(n_trees: int = 10, seed: int = 2, max_depth: int = 30, prefix: str = "forest",
-                  max_bins: int = 32) -> RandomForestClassifier:
+                  max_bins: int = 32) -> Pipeline:
     """Bootstrap forest, square root of the features per split, depth up to
     30 (Spark's limit)."""
-    return _named(RandomForestClassifier(
-        numTrees=n_trees, featureSubsetStrategy="sqrt", maxDepth=max_depth, bootstrap=True, impurity="gini",
-        seed=seed, maxBins=max_bins, **_common(prefix),
+    return _with_leaf_shares(RandomForestRegressor(
+        numTrees=n_trees, featureSubsetStrategy="sqrt", maxDepth=max_depth, bootstrap=True, seed=seed, maxBins=max_bins,
     ), prefix)
 
 

@@ -27,9 +27,10 @@ def latest_per_log_seq(events: DataFrame) -> DataFrame:
 
 def new_events(activity: DataFrame, candidates: DataFrame) -> DataFrame:
     """Candidate events whose log_seq the log does not have, one per log_seq."""
-    # Distinct first: copies of one event collapse map-side, so a log_seq
-    # with many copies cannot load one join task.
-    known = activity.select("log_seq").distinct()
+    # Only the log's rows that a candidate asks for, so a small load does not
+    # shuffle the log; distinct, so copies of one event collapse map-side.
+    asked = candidates.select("log_seq").distinct()
+    known = activity.select("log_seq").join(asked, "log_seq", "left_semi").distinct()
     unseen = candidates.join(known, "log_seq", "left_anti")
     return latest_per_log_seq(unseen)
 

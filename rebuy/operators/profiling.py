@@ -92,7 +92,7 @@ def label_balance(pairs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_pairs"),
         F.count_if(F.col("label") == 1).alias("n_positive"),
     )
-    rate = F.col("n_positive") / F.col("n_pairs")
+    rate = F.try_divide("n_positive", "n_pairs")
     return counts.select(
         F.col("n_pairs").cast("bigint").alias("n_pairs"),
         F.col("n_positive").cast("bigint").alias("n_positive"),

@@ -11,6 +11,7 @@ from rebuy.operators.fill import forward_fill
 from rebuy.operators.joins import attach_profile
 from rebuy.operators.profiling import null_counts
 from rebuy.plans.features import build_features, feature_matrix
+from rebuy.session import materialize
 from rebuy.sources.tables import load_inputs, read_table
 
 
@@ -68,10 +69,11 @@ def feature_null_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_features(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    """Rows of the filled feature table for the first ``n`` labelled pairs."""
-    pairs = read_table(spark, folder, "labelled_pairs")
-    first = pairs.select("pair_seq").orderBy("pair_seq").limit(n)
-    return features_ffill(spark, folder).join(F.broadcast(first), "pair_seq", "left_semi")
+    """Rows of the filled feature table for the first ``n`` labelled pairs. The
+    fill only looks back, so no later pair is needed."""
+    t = load_inputs(spark, folder)
+    first = materialize(t.labelled_pairs.orderBy("pair_seq").limit(n))
+    return build_features(first, t.profiles, t.activity, missing="ffill")
 
 
 def feature_matrix_job(spark: SparkSession, folder: str) -> DataFrame:

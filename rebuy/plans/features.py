@@ -54,6 +54,9 @@ def build_features(
     """
     pairs = pairs.drop("prob")
     log = forward_fill(activity, "log_seq") if fill_log else activity
+    # Events of other pairs are dropped before the aggregate.
+    keys = pairs.select("user_id", F.col("merchant_id").alias("seller_id")).distinct()
+    log = log.join(keys, ["user_id", "seller_id"], "left_semi")
     with_profile = attach_profile(pairs, clean_profiles(profiles, profile_fill))
     features = attach_activity(with_profile, pair_activity_features(log))
     if missing == "keep":

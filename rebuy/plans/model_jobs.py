@@ -35,8 +35,8 @@ from rebuy.operators.splits import (
     stratified_folds,
 )
 from rebuy.plans.features import FEATURES_FFILL_SQL, build_features, feature_matrix, leftover_fill
-from rebuy.session import materialize, output_path, right_size
-from rebuy.sources.tables import load_inputs
+from rebuy.session import folder_key, materialize, output_path, published, right_size
+from rebuy.sources.tables import load_inputs, table_state
 
 BOOSTING_TEST_FRACTION = 0.55
 STACK_TEST_FRACTION = 0.20
@@ -163,9 +163,10 @@ def tune_boosting(spark: SparkSession, folder: str, grid: dict[str, list] = BOOS
     training rows, 3-fold class-balanced search, refit, holdout accuracy.
 
     The fitted selector and model are kept for scoring candidates; results
-    are memoised per session and folder.
+    are memoised per session, folder and state of its files.
     """
-    key = (spark.sparkContext.applicationId, folder + repr(sorted(grid.items())))
+    state = table_state(spark, folder, ["activity", "profiles", "labelled_pairs"])
+    key = (spark.sparkContext.applicationId, folder + repr(sorted(grid.items())) + state)
     with _TUNED_LOCK:
         if key in _TUNED_CACHE:
             return _TUNED_CACHE[key]
@@ -187,7 +188,7 @@ def tune_boosting(spark: SparkSession, folder: str, grid: dict[str, list] = BOOS
         F.count(F.lit(1)).alias("n"),
     ).first()
     # Keep the fitted selector and model for later scoring runs.
-    PipelineModel(stages=[selector, model]).write().overwrite().save(output_path(spark, "models", "tuned_boosting"))
+    PipelineModel(stages=[selector, model]).write().overwrite().save(output_path(spark, "models", folder_key(folder), "tuned_boosting"))
     result = TunedBoosting(
         selected=positions, scores=scores, best=best, model=model, selector=selector,
         test_accuracy=float(stats["acc"]), majority_rate=float(stats["maj"]),
@@ -256,11 +257,10 @@ def candidate_model_input(spark: SparkSession, folder: str) -> DataFrame:
     return feats.select("pair_seq", "user_id", "merchant_id", array_to_vector(vector).alias(est.FEATURES_COL))
 
 
-def export_scores(scored: DataFrame, target: str) -> DataFrame:
-    """Write user_id, merchant_id, prob as CSV with a header, replacing earlier output."""
-    out = scored.select("user_id", "merchant_id", "prob")
-    out.write.mode("overwrite").option("header", True).csv(target)
-    return out
+def export_scores(scored: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write user_id, merchant_id, prob as CSV with a header, replacing earlier
+    output for the same input folder."""
+    return published(scored.select("user_id", "merchant_id", "prob"), "predictions", folder_key(folder), name, file_format="csv")
 
 
 def score_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,9 +271,7 @@ def score_candidates(spark: SparkSession, folder: str) -> DataFrame:
     scored = tuned.model.transform(tuned.selector.transform(candidates)).withColumn(
         "prob", est.class1_probability("cv")
     )
-    target = output_path(spark, "predictions", "tuned_boosting")
-    export_scores(scored, target)
-    return spark.read.option("header", True).schema("user_id BIGINT, merchant_id BIGINT, prob DOUBLE").csv(target)
+    return export_scores(scored, folder, "tuned_boosting")
 
 
 def score_candidates_mlp(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,9 +279,7 @@ def score_candidates_mlp(spark: SparkSession, folder: str) -> DataFrame:
     train = model_input(spark, folder)
     model = est.mlp(len(schemas.FEATURES)).fit(train)
     scored = model.transform(candidate_model_input(spark, folder)).withColumn("prob", est.class1_probability("mlp"))
-    target = output_path(spark, "predictions", "mlp")
-    export_scores(scored, target)
-    return spark.read.option("header", True).schema("user_id BIGINT, merchant_id BIGINT, prob DOUBLE").csv(target)
+    return export_scores(scored, folder, "mlp")
 
 
 # Stacking -------------------------------------------------------------------
@@ -313,7 +309,7 @@ def vote_table(matrix: DataFrame, pairs: DataFrame, save_to: str | None = None)
     """Fit the five base models on 'base' rows; votes of the 'meta' and 'test'
     rows, and the number of base rows. ``save_to`` keeps the fitted models."""
     sides = stacking_split(pairs, PAIR_KEYS).select("pair_seq", "side")
-    rows = with_sides(matrix, sides)
+    rows = materialize(with_sides(matrix, sides))
     base = rows.where(F.col("side") == "base")
     n_base = base.count()
     models = _fit_base_models(base, n_base)
@@ -354,9 +350,9 @@ def fit_meta_model(votes: DataFrame, trace: bool = False) -> RealAdaBoostModel:
 def stack(spark: SparkSession, folder: str, fill_log: bool = False, trace: bool = False) -> Stack:
     matrix = model_input(spark, folder, fill_log=fill_log)
     votes, n_base = vote_table(matrix, load_inputs(spark, folder).labelled_pairs,
-                               save_to=output_path(spark, "models", "stack_log_filled" if fill_log else "stack"))
+                               save_to=output_path(spark, "models", folder_key(folder), "stack_log_filled" if fill_log else "stack"))
     meta = fit_meta_model(votes, trace=trace)
-    target = output_path(spark, "models", "stack_log_filled" if fill_log else "stack")
+    target = output_path(spark, "models", folder_key(folder), "stack_log_filled" if fill_log else "stack")
     meta.save(f"{target}/meta")
     test = _votes_vector(votes.where(F.col("side") == "test"))
     predictions = meta.transform(test).select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rebuy import schemas
 from rebuy.operators import profiling
@@ -11,39 +12,48 @@ from rebuy.operators.cleaning import clean_profiles
 from rebuy.operators.ingest import dedupe_activity, new_events
 from rebuy.operators.splits import PAIR_KEYS, holdout_split, stacking_split, stratified_folds
 from rebuy.plans.features import build_features, features_keep_sql
-from rebuy.session import materialize, output_path
+from rebuy.session import folder_key, fresh_output_path, materialize, published
 from rebuy.sources.export_lines import INGEST_LOG_LINES_SQL, classify_lines, quarantined_lines, valid_events
 from rebuy.sources.tables import load_inputs, read_csv_table, read_log_lines, read_table, write_csv_table
 
 
-def load_export_lines(
-    spark: SparkSession, activity: DataFrame, log_lines: DataFrame, inserted_out: str, quarantine_out: str
-) -> DataFrame:
-    """Validate export lines, write the quarantine and the newly inserted
-    events, and return the merged log: ``activity`` plus those events.
+def stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path``; empty before anything has been appended to it."""
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
-    Only the new events are written (their own files beside the log), so the
-    cost follows the size of the exports, not of the whole log. Both outputs
-    are recomputed from the inputs and replaced on every run, so a run stopped
-    half-way and started again neither loses lines nor inserts an event twice;
-    running on the merged log inserts nothing. The classified lines are
-    checkpointed because both writes read them.
+
+def load_export_lines(spark: SparkSession, activity: DataFrame, log_lines: DataFrame, store: str) -> DataFrame:
+    """Validate export lines, add the unseen events and the rejected lines to
+    ``store``, and return the merged log: ``activity`` plus all stored events.
+
+    Successive loads add up. Only new rows are written, so the cost follows the
+    size of the exports, and nothing stored is ever replaced: loading the same
+    lines again, also after a run that stopped half-way, adds what is missing and
+    nothing twice. The classified lines are checkpointed because both writes read
+    them.
     """
     classified = materialize(classify_lines(log_lines))
-    quarantined_lines(classified).write.mode("overwrite").parquet(quarantine_out)
-    new_events(activity, valid_events(classified)).write.mode("overwrite").parquet(inserted_out)
-    inserted = spark.read.schema(schemas.ACTIVITY_SCHEMA).parquet(inserted_out)
-    return activity.select(*schemas.ACTIVITY_COLUMNS).unionByName(inserted)
+    rejected = quarantined_lines(classified)
+    earlier = stored_rows(spark, f"{store}/quarantine", rejected.schema)
+    materialize(rejected.join(earlier.select("file_name", "line_no").distinct(), ["file_name", "line_no"], "left_anti")
+                ).select(*rejected.columns).write.mode("append").parquet(f"{store}/quarantine")
+    base = activity.select(*schemas.ACTIVITY_COLUMNS)
+    inserted = stored_rows(spark, f"{store}/inserted_events", schemas.ACTIVITY_SCHEMA)
+    materialize(new_events(base.unionByName(inserted), valid_events(classified))).write.mode("append").parquet(f"{store}/inserted_events")
+    return base.unionByName(spark.read.schema(schemas.ACTIVITY_SCHEMA).parquet(f"{store}/inserted_events"))
 
 
 def ingest_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The activity log with the unseen valid events of the late exports appended."""
+    """The activity log with the unseen valid events of the late exports appended.
+
+    Each run starts a store of its own; :func:`load_export_lines` takes one that
+    is kept from load to load."""
     return load_export_lines(
         spark,
         read_table(spark, folder, "activity"),
         read_log_lines(spark, folder),
-        output_path(spark, "ingest", "inserted_events"),
-        output_path(spark, "ingest", "quarantine"),
+        fresh_output_path(spark, "ingest"),
     )
 
 
@@ -58,9 +68,7 @@ def features_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
     t = load_inputs(spark, folder)
     merged = ingest_log_lines(spark, folder)
     features = build_features(t.labelled_pairs, t.profiles, merged, missing="keep")
-    target = output_path(spark, "features_after_ingest")
-    features.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return published(features, "features_after_ingest", folder_key(folder))
 
 
 def activity_dedupe(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,9 +153,7 @@ def write_feature_tables(spark: SparkSession, folder: str) -> DataFrame:
     }
     counts = []
     for name, df in tables.items():
-        target = output_path(spark, "feature_tables", name)
-        df.write.mode("overwrite").parquet(target)
-        counts.append(spark.read.parquet(target).agg(F.count(F.lit(1)).alias("n_rows"))
+        counts.append(published(df, "feature_tables", folder_key(folder), name).agg(F.count(F.lit(1)).alias("n_rows"))
                       .select(F.lit(name).alias("table_name"), F.col("n_rows").cast("bigint")))
     return counts[0].unionByName(counts[1])
 
@@ -159,7 +165,7 @@ FEATURES_AFTER_INGEST_SQL = features_keep_sql("(" + INGEST_LOG_LINES_SQL + ")")
 def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The activity log exported as CSV and read back with its types: the
     text path by which CSV exports of the inputs are loaded."""
-    target = output_path(spark, "csv", "activity")
+    target = fresh_output_path(spark, "csv", "activity")
     write_csv_table(read_table(spark, folder, "activity"), target)
     return read_csv_table(spark, target, schemas.ACTIVITY_SCHEMA)
 

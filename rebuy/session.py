@@ -10,6 +10,7 @@ mode and neither setting is present.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -78,6 +79,19 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark)] + [p.strip("/") for p in parts])
 
 
+def folder_key(folder: str) -> str:
+    """A name for an input folder that keeps the outputs of different inputs apart."""
+    return f"{os.path.basename(folder.rstrip('/'))}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def published(df: DataFrame, *parts: str, file_format: str = "parquet") -> DataFrame:
+    """Write ``df`` under :func:`output_path`, replacing what an earlier run wrote
+    there, and return its rows from a checkpoint, which no later run replaces."""
+    kept = materialize(df)
+    kept.write.mode("overwrite").format(file_format).option("header", True).save(output_path(df.sparkSession, *parts))
+    return kept
+
+
 def fresh_output_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under :func:`output_root` (for per-run streams)."""
     return output_path(spark, *parts, uuid.uuid4().hex)

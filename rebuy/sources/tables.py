@@ -103,17 +103,27 @@ def with_file_order(raw: DataFrame, order_col: str) -> DataFrame:
     )
 
 
+def table_state(spark: SparkSession, folder: str, names: list[str]) -> str:
+    """A text that changes whenever a file of the named tables does."""
+    parts = []
+    for name in names:
+        files = spark.read.parquet(f"{folder}/{name}.parquet").select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        parts.append(str(files.agg(F.count("*"), F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)"))).first()))
+    return "|".join(parts)
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, order_col: str | None = None) -> DataFrame:
     """A CSV export with a header, conformed to ``schema``.
 
     Every field is read as text and columns are matched to the schema by
-    name (white space and case ignored), so reordered exports read correctly;
+    name (white space and case ignored). Files of one folder must agree in the order
+    of their columns; a file with another header makes the read fail;
     integers written as ``6.0`` or day tokens as ``0829`` are cast through a
     decimal rather than turned into null; fractions and words become null.
     Columns the file lacks are null. ``order_col`` adds a file-order column
     (see :func:`with_file_order`) for files that carry none.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False).csv(path)
     by_name = {c.strip().lower(): c for c in raw.columns}
     cols = []
     for field in schema.fields:

@@ -2,8 +2,9 @@
 
 Both read Parquet files as they land in a folder (the file source records
 which files it has processed in the query's checkpoint, so a restarted query
-resumes where it stopped). ``name_glob`` picks which files of the folder
-belong to the stream, e.g. ``"activity*.parquet"``.
+resumes where it stopped). ``name_glob`` picks what in the folder belongs to the
+stream, e.g. ``"activity*.parquet"``: single files, or tables that are folders of
+part files.
 """
 
 from __future__ import annotations
@@ -16,11 +17,9 @@ from rebuy import schemas
 def parquet_stream(spark: SparkSession, folder: str, schema, name_glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name_glob}" if name_glob else folder)
 
 
 def activity_stream(spark: SparkSession, folder: str, name_glob: str | None = "activity*.parquet",

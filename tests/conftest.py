@@ -1,21 +1,8 @@
-import math
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["activity", "profiles", "labelled_pairs", "candidate_pairs", "log_lines"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -31,37 +18,3 @@ def spark():
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rebuy-test-ckpt-"))
     yield session
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of_spark(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql):
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same_rows(df, con, sql):
-    got = rows_of_spark(df)
-    want = rows_of_duck(con, sql)
-    assert len(got) == len(want), (len(got), len(want))
-    assert got == want

@@ -3,7 +3,7 @@ small pairs, and are null exactly where the exact count is null."""
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from rebuy import schemas
 from rebuy.operators.aggregates import approx_pair_distinct_counts, pair_activity_features
 from rebuy.sources.tables import read_table

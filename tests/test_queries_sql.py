@@ -3,7 +3,7 @@ at sf0.01 and on the odd copy (nulls, repeated rows and keys)."""
 
 import pytest
 
-from conftest import assert_same_rows, duck_for, sf_dir
+from table_checks import assert_same_rows, duck_for, sf_dir
 from rebuy.operators import aggregates, cleaning, ingest, joins, profiling, splits
 from rebuy.plans import feature_jobs, features, table_jobs
 from rebuy.sources import export_lines

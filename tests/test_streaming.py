@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from rebuy.operators.aggregates import merchant_action_counts, pair_activity_features
 from rebuy.operators.ingest import dedupe_activity, merge_events
 from rebuy.sources.export_lines import classify_lines, quarantined_lines, valid_events
