@@ -87,9 +87,9 @@ def license_notices(documents: DataFrame, templates: list[tuple[str, str]] = TEM
     index = [(tokens[k], k, label, tokens, n) for label, tokens, n in needed for k in range(len(tokens) - n + 1)]
     table = spark.createDataFrame(index, "word string, place int, label string, tokens array<string>, needed int")
 
-    enough = reduce(lambda a, b: a | b, (F.size(F.array_intersect("held", F.array(*map(F.lit, tokens)))) >= n for _, tokens, n in needed))
-    asked = base.where(enough).select(F.col("doc_id").alias("asked")).distinct()
-    words = texts.join(asked, F.col("doc_id") == F.col("asked")).select("doc_id", F.split(F.trim("spaced"), " ").alias("words"))
+    # Bound to a name inside, so that a text's words are gathered once for all templates.
+    enough = F.exists(F.array(held), lambda h: reduce(lambda a, b: a | b, (F.size(F.array_intersect(h, F.array(*map(F.lit, tokens)))) >= n for _, tokens, n in needed)))
+    words = texts.where(enough).select("doc_id", F.split(F.trim("spaced"), " ").alias("words"))
     starts = F.sequence(F.lit(1), F.size("words"), F.lit(STEP))
     blocks = words.select("doc_id", F.explode(F.transform(starts, lambda at: F.array_intersect(F.array(*map(F.lit, order)), F.slice("words", at, 2 * STEP)))).alias("block"))
     met = blocks.where(F.size("block") > 0).distinct().select("doc_id", "block", F.posexplode("block").alias("at", "word")).join(F.broadcast(table), "word")
