@@ -44,11 +44,19 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         often[0] = 0
         least = max(MIN_PAIRS, int(np.partition(often, -RULES_A_ROUND)[-RULES_A_ROUND]))
         at = np.flatnonzero((often >= least)[buckets])
-        found, which, counts = np.unique(pairs[at], return_inverse=True, return_counts=True)
-        chosen = counts >= MIN_PAIRS
-        if not chosen.any():
+        # A frequent pair fills its bucket nearly alone, so one found there stands for it.
+        buckets, pairs = buckets[at], pairs[at]
+        frequent = np.zeros(1 << _BUCKET_BITS, np.uint64)
+        frequent[buckets] = pairs
+        same = frequent[buckets] == pairs
+        at, buckets = at[same], buckets[same]
+        chosen = np.flatnonzero(np.bincount(buckets, minlength=1 << _BUCKET_BITS) >= MIN_PAIRS)
+        if not len(chosen):
             break
-        at, which = at[chosen[which]], (np.cumsum(chosen) - 1)[which[chosen[which]]]
+        number = np.full(1 << _BUCKET_BITS, -1)
+        number[chosen] = np.arange(len(chosen))
+        which = number[buckets]
+        at, which, found = at[which >= 0], which[which >= 0], frequent[chosen]
         # Of overlapping pairs, every other one counts, from the first.
         heads = np.append(True, np.diff(at) != 1)
         free = (at - at[heads][np.cumsum(heads) - 1]) % 2 == 0
@@ -58,8 +66,8 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         stays[at + 1] = False
         ends = np.concatenate([[0], np.cumsum(stays)])[ends]
         symbols = symbols[stays]
-        rules.append(np.stack([found[chosen] >> np.uint64(32), found[chosen] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.int64))
-        following += int(chosen.sum())
+        rules.append(np.stack([found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)], axis=1).astype(np.int64))
+        following += len(chosen)
     return symbols, ends, base, np.concatenate(rules)
 
 

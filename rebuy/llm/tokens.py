@@ -14,7 +14,7 @@ import re
 import numpy as np
 
 #: Pieces that are kept at most; the memory starts anew beyond that.
-REMEMBERED = 700_000
+REMEMBERED = 1_000_000
 
 _PIECE = re.compile(r"\s*\S+|\s+")
 
