@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebuy import schemas
+from rebuy.sources.export_lines import STATUS_BLANK, STATUS_HEADER, STATUS_VALID
 
 
 def latest_per_log_seq(events: DataFrame) -> DataFrame:
@@ -40,6 +41,26 @@ def merge_events(activity: DataFrame, candidates: DataFrame) -> DataFrame:
     return activity.select(*schemas.ACTIVITY_COLUMNS).unionByName(new_events(activity, candidates))
 
 
+def load_report(activity: DataFrame, classified: DataFrame) -> DataFrame:
+    """What became of every classified export line, counted per file: skipped,
+    rejected, already in ``activity``, replaced by a later line with the same
+    log_seq, or inserted. The five counts add up to ``n_lines``."""
+    valid = F.col("status") == STATUS_VALID
+    lines = classified.select("file_name", "line_no", "status", F.when(valid, F.col("log_seq")).alias("log_seq"))
+    asked = lines.select("log_seq").distinct()
+    known = activity.select("log_seq").join(asked, "log_seq", "left_semi").distinct().withColumn("known", F.lit(True))
+    judged = lines.join(known, "log_seq", "left").withColumn("known", F.coalesce("known", F.lit(False)))
+    winners = judged.where(valid & ~F.col("known")).groupBy("log_seq").agg(F.max(F.struct("file_name", "line_no")).alias("last"))
+    inserted = winners.groupBy(F.col("last.file_name").alias("file_name")).agg(F.count("*").alias("n_inserted"))
+    counts = judged.groupBy("file_name").agg(
+        F.count("*").alias("n_lines"), F.count_if(F.col("status").isin(STATUS_HEADER, STATUS_BLANK)).alias("n_skipped"),
+        F.count_if(valid).alias("n_valid"), F.count_if("known").alias("n_known"))
+    n_inserted = F.coalesce("n_inserted", F.lit(0))
+    return counts.join(inserted, "file_name", "left").select(
+        "file_name", "n_lines", "n_skipped", (F.col("n_lines") - F.col("n_skipped") - F.col("n_valid")).alias("n_rejected"), "n_known",
+        (F.col("n_valid") - F.col("n_known") - n_inserted).alias("n_replaced"), n_inserted.alias("n_inserted"))
+
+
 def dedupe_activity(activity: DataFrame) -> DataFrame:
     """One row per distinct activity row (nulls equal to each other)."""
     return activity.select(*schemas.ACTIVITY_COLUMNS).distinct()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebuy.functions.columns import is_calendar_day_token
@@ -137,6 +137,29 @@ def pair_coverage(pair_tables: dict[str, DataFrame], activity: DataFrame, profil
     )
 
 
+def feature_drift(labelled: DataFrame, candidates: DataFrame, features: list[str]) -> DataFrame:
+    """How far each feature's distribution differs between two tables.
+
+    ``distance`` is the largest difference between the shares of both sides'
+    non-null values that are at most v, over all v. Rows are counted per
+    distinct value first, so what is sorted is as long as the value range. A side
+    without rows, or without values, has null where it would be divided by.
+    """
+    sides = labelled.select(F.lit(1).alias("a"), F.lit(0).alias("b"), *features).unionByName(candidates.select(F.lit(0).alias("a"), F.lit(1).alias("b"), *features))
+    values = F.explode(F.array(*(F.struct(F.lit(f).alias("feature"), F.col(f).cast("bigint").alias("value")) for f in features)))
+    counted = sides.select("a", "b", values.alias("v")).groupBy("v.feature", "v.value").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    filled, whole = F.col("value").isNotNull(), Window.partitionBy("feature")
+    upto = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    share = lambda side: F.try_divide(F.sum(F.when(filled, F.col(side))).over(upto), F.sum(F.when(filled, F.col(side))).over(whole))
+    steps = counted.withColumn("gap", F.abs(share("a") - share("b")))
+    null_rate = lambda side: F.try_divide(F.sum(F.when(filled, 0).otherwise(F.col(side))), F.sum(side))
+    mean = lambda side: F.try_divide(F.sum(F.col("value") * F.col(side)), F.sum(F.when(filled, F.col(side))))
+    report = steps.groupBy("feature").agg(
+        null_rate("a").alias("null_rate_labelled"), null_rate("b").alias("null_rate_candidates"),
+        mean("a").alias("mean_labelled"), mean("b").alias("mean_candidates"), F.max("gap").alias("distance"))
+    return labelled.sparkSession.createDataFrame([(f,) for f in features], "feature string").join(report, "feature", "left")
+
+
 def preview(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
     """The first ``n`` rows in ``order_by`` order (a top-n report)."""
     return df.orderBy(order_by).limit(n)

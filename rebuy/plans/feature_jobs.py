@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rebuy import schemas
 from rebuy.operators import aggregates
 from rebuy.operators.cleaning import clean_profiles
 from rebuy.operators.fill import forward_fill
 from rebuy.operators.joins import attach_profile
-from rebuy.operators.profiling import null_counts
+from rebuy.operators.profiling import feature_drift, null_counts
 from rebuy.plans.features import build_features, feature_matrix
 from rebuy.session import materialize
 from rebuy.sources.tables import load_inputs, read_table
@@ -57,6 +58,15 @@ def candidate_features(spark: SparkSession, folder: str) -> DataFrame:
     return build_features(t.candidates, t.profiles, t.activity, missing="ffill")
 
 
+def feature_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The features for training and for scoring, filled forward, in one table;
+    ``source`` names the pair table, and candidates have no label."""
+    candidates = candidate_features(spark, folder).withColumn("label", F.lit(None).cast("int"))
+    parts = [table.select(F.lit(name).alias("source"), "pair_seq", "user_id", "merchant_id", "label", *schemas.FEATURES)
+             for name, table in (("labelled_pairs", features_ffill(spark, folder)), ("candidate_pairs", candidates))]
+    return parts[0].unionByName(parts[1])
+
+
 def forward_fill_log(spark: SparkSession, folder: str) -> DataFrame:
     """The raw log with every gap filled from the previous event in log order."""
     activity = read_table(spark, folder, "activity")
@@ -68,6 +78,13 @@ def feature_null_counts(spark: SparkSession, folder: str) -> DataFrame:
     return null_counts(features_keep(spark, folder))
 
 
+def candidate_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feature's distribution among the labelled and the candidate pairs."""
+    t = load_inputs(spark, folder)
+    sides = [build_features(pairs, t.profiles, t.activity, missing="keep") for pairs in (t.labelled_pairs, t.candidates)]
+    return feature_drift(*sides, schemas.FEATURES)
+
+
 def preview_features(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """Rows of the filled feature table for the first ``n`` labelled pairs. The
     fill only looks back, so no later pair is needed."""

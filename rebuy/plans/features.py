@@ -211,6 +211,23 @@ FEATURES_MEAN_PROFILE_SQL = (
 )
 
 
+FEATURE_TABLES_SQL = (
+    f"SELECT 'labelled_pairs' AS source, * FROM ({FEATURES_FFILL_SQL})\nUNION ALL\n"
+    f"SELECT 'candidate_pairs', pair_seq, user_id, merchant_id, NULL, {', '.join(schemas.FEATURES)} FROM ({CANDIDATE_FEATURES_SQL})"
+)
+
+CANDIDATE_FEATURE_DRIFT_SQL = (
+    "WITH" + CLEAN_PROFILES_CTE + "," + PAIR_FEATURES_CTE.format(log="activity")
+    + ", a AS (" + _FEATURE_SELECT.format(label="", pairs="labelled_pairs") + "), b AS (" + _FEATURE_SELECT.format(label="", pairs="candidate_pairs") + ")\n"
+    + "\nUNION ALL\n".join(
+        f"""SELECT '{c}' AS feature, (SELECT avg(({c} IS NULL)::INT) FROM a), (SELECT avg(({c} IS NULL)::INT) FROM b),
+  (SELECT avg({c}) FROM a), (SELECT avg({c}) FROM b),
+  (SELECT max(abs((SELECT avg((a.{c} <= v.x)::INT) FROM a) - (SELECT avg((b.{c} <= v.x)::INT) FROM b)))
+   FROM (SELECT {c} AS x FROM a UNION SELECT {c} FROM b) v WHERE v.x IS NOT NULL)"""
+        for c in schemas.FEATURES)
+)
+
+
 def features_keep_sql(log_relation: str) -> str:
     """Unfilled labelled features over any log relation (a table or a subquery)."""
     return (

@@ -10,11 +10,13 @@ Only model parameters, counts and metrics reach the driver.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,7 @@ from rebuy.operators.splits import (
     stratified_folds,
 )
 from rebuy.plans.features import FEATURES_FFILL_SQL, build_features, feature_matrix, leftover_fill
+from rebuy.plans.table_jobs import ingest_log_lines
 from rebuy.session import folder_key, materialize, output_path, published, right_size
 from rebuy.sources.tables import load_inputs, table_state
 
@@ -154,6 +157,8 @@ class TunedBoosting:
     n_test: int
 
 
+TRAINING_TABLES = ["activity", "profiles", "labelled_pairs"]
+
 _TUNED_CACHE: dict[tuple[str, str], TunedBoosting] = {}
 _TUNED_LOCK = threading.Lock()
 
@@ -165,7 +170,7 @@ def tune_boosting(spark: SparkSession, folder: str, grid: dict[str, list] = BOOS
     The fitted selector and model are kept for scoring candidates; results
     are memoised per session, folder and state of its files.
     """
-    state = table_state(spark, folder, ["activity", "profiles", "labelled_pairs"])
+    state = table_state(spark, folder, TRAINING_TABLES)
     key = (spark.sparkContext.applicationId, folder + repr(sorted(grid.items())) + state)
     with _TUNED_LOCK:
         if key in _TUNED_CACHE:
@@ -187,8 +192,11 @@ def tune_boosting(spark: SparkSession, folder: str, grid: dict[str, list] = BOOS
         majority_rate_expr().alias("maj"),
         F.count(F.lit(1)).alias("n"),
     ).first()
-    # Keep the fitted selector and model for later scoring runs.
-    PipelineModel(stages=[selector, model]).write().overwrite().save(output_path(spark, "models", folder_key(folder), "tuned_boosting"))
+    if grid == BOOSTING_GRID:
+        path = _boosting_path(spark, folder, state)
+        PipelineModel(stages=[selector, model]).write().overwrite().save(path)
+        # Written last: a model without it comes from a run that was stopped.
+        spark.createDataFrame([(state,)], "fitted_on string").write.mode("overwrite").parquet(f"{path}-complete")
     result = TunedBoosting(
         selected=positions, scores=scores, best=best, model=model, selector=selector,
         test_accuracy=float(stats["acc"]), majority_rate=float(stats["maj"]),
@@ -199,6 +207,23 @@ def tune_boosting(spark: SparkSession, folder: str, grid: dict[str, list] = BOOS
     return result
 
 
+def _boosting_path(spark: SparkSession, folder: str, state: str) -> str:
+    """Where the model fitted on this state of the tables is kept."""
+    return output_path(spark, "models", folder_key(folder), f"tuned_boosting-{hashlib.sha256(state.encode()).hexdigest()[:16]}")
+
+
+def saved_boosting(spark: SparkSession, folder: str) -> PipelineModel:
+    """The tuned selector and model, loaded from an earlier run, also of another
+    session. They are fitted only if none are saved for the tables as they are."""
+    path = _boosting_path(spark, folder, table_state(spark, folder, TRAINING_TABLES))
+    try:
+        spark.read.schema("fitted_on string").parquet(f"{path}-complete")
+    except AnalysisException:
+        tuned = tune_boosting(spark, folder)
+        return PipelineModel(stages=[tuned.selector, tuned.model])
+    return PipelineModel.load(path)
+
+
 GRID_SCHEMA = T.StructType([
     T.StructField("n_trees", T.IntegerType()),
     T.StructField("learning_rate", T.DoubleType()),
@@ -249,10 +274,11 @@ def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 # Scoring ------------------------------------------------------------------
 
 
-def candidate_model_input(spark: SparkSession, folder: str) -> DataFrame:
-    """Candidate features filled forward, leftovers 0 / -1, with ``vec``."""
+def candidate_model_input(spark: SparkSession, folder: str, activity: DataFrame | None = None) -> DataFrame:
+    """Candidate features filled forward, leftovers 0 / -1, with ``vec``; from
+    the folder's log unless another one is given."""
     t = load_inputs(spark, folder)
-    feats = leftover_fill(build_features(t.candidates, t.profiles, t.activity, missing="ffill"))
+    feats = leftover_fill(build_features(t.candidates, t.profiles, t.activity if activity is None else activity, missing="ffill"))
     vector = F.array(*[F.col(c).cast("double") for c in schemas.FEATURES])
     return feats.select("pair_seq", "user_id", "merchant_id", array_to_vector(vector).alias(est.FEATURES_COL))
 
@@ -264,14 +290,18 @@ def export_scores(scored: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def score_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """Class-1 probability of every candidate row from the tuned boosting model,
-    written as a CSV folder."""
-    tuned = tune_boosting(spark, folder)
-    candidates = candidate_model_input(spark, folder)
-    scored = tuned.model.transform(tuned.selector.transform(candidates)).withColumn(
-        "prob", est.class1_probability("cv")
-    )
-    return export_scores(scored, folder, "tuned_boosting")
+    """Class-1 probability of every candidate row from the saved tuned boosting
+    model, written as a CSV folder."""
+    scored = saved_boosting(spark, folder).transform(candidate_model_input(spark, folder))
+    return export_scores(scored.withColumn("prob", est.class1_probability("cv")), folder, "tuned_boosting")
+
+
+def rescore_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """New scores from the saved model once the late log exports are merged;
+    nothing is trained again."""
+    merged = ingest_log_lines(spark, folder)
+    scored = saved_boosting(spark, folder).transform(candidate_model_input(spark, folder, merged))
+    return export_scores(scored.withColumn("prob", est.class1_probability("cv")), folder, "after_ingest")
 
 
 def score_candidates_mlp(spark: SparkSession, folder: str) -> DataFrame:

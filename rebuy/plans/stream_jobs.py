@@ -26,6 +26,13 @@ def stream_ingest_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.resolved_log(spark, activity, f"{root}/out")
 
 
+def stream_quarantined_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that the streaming log load rejected, with the reason."""
+    root = fresh_output_path(spark, "streams", "quarantine")
+    ingest.stream_load_export_lines(spark, log_lines_stream(spark, folder), read_table(spark, folder, "activity"), f"{root}/out", f"{root}/checkpoint")
+    return ingest.quarantine_table(spark, f"{root}/out")
+
+
 def stream_activity_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """The activity log read as a stream with repeated deliveries dropped."""
     root = fresh_output_path(spark, "streams", "dedupe")

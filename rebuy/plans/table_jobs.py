@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from rebuy import schemas
 from rebuy.operators import profiling
 from rebuy.operators.cleaning import clean_profiles
-from rebuy.operators.ingest import dedupe_activity, new_events
+from rebuy.operators.ingest import dedupe_activity, load_report, new_events
 from rebuy.operators.splits import PAIR_KEYS, holdout_split, stacking_split, stratified_folds
 from rebuy.plans.features import build_features, features_keep_sql
 from rebuy.session import folder_key, fresh_output_path, materialize, published
@@ -62,6 +62,12 @@ def quarantined_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return quarantined_lines(classify_lines(read_log_lines(spark, folder)))
 
 
+def export_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the late exports accounted for, per file."""
+    classified = materialize(classify_lines(read_log_lines(spark, folder)))
+    return load_report(read_table(spark, folder, "activity"), classified)
+
+
 def features_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled features (nulls kept) computed from the log after the late
     exports are merged; written to the shared output folder."""

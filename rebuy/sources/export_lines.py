@@ -8,11 +8,16 @@ Line rules:
 
 - One trailing carriage return is removed from every line.
 - Line 1 is the header: names split on commas, trimmed, case ignored.
-- Blank lines and later copies of the header are skipped (not rejected).
+- Blank lines and later copies of the file's own header are skipped (not
+  rejected).
 - A data line is valid when it has exactly eight comma-separated fields and
   every field, after trimming white space and then one pair of enclosing
   double quotes, is empty (null) or an optional minus sign, ASCII digits and
   optionally a point followed only by zeros; and its log_seq is not null.
+- White space is ASCII white space. Other blanks, such as a no-break space, are
+  text, so a field that holds one is a bad value.
+- A number that its column's type can't hold is a bad value too, so it is kept
+  for inspection instead of becoming null.
 - Rejected lines carry a reason, checked in this order: ``field_count``,
   ``bad_value``, ``missing_log_seq``.
 
@@ -36,18 +41,19 @@ REASON_FIELD_COUNT = "field_count"
 REASON_BAD_VALUE = "bad_value"
 REASON_MISSING_LOG_SEQ = "missing_log_seq"
 
-_TRIM_PATTERN = r"^[ \t]+|[ \t]+$"
+_BLANK = "[ \t\n\r\f\v]"
+_TRIM_PATTERN = f"^{_BLANK}+|{_BLANK}+$"
 
 
 # One field as the line rules accept it: optional white space, then either
 # a number (or nothing) in one pair of double quotes, or a bare number (or
 # nothing), then optional white space.
 _NUMBER = r"-?[0-9]+(?:[.]0+)?"
-_FIELD = rf'[ \t]*(?:"(?:{_NUMBER})?"|(?:{_NUMBER})?)[ \t]*'
+_FIELD = rf'{_BLANK}*(?:"(?:{_NUMBER})?"|(?:{_NUMBER})?){_BLANK}*'
 # A line of eight such fields; "\z" is the very end of the text.
 ALL_NUMBERS_PATTERN = rf"^{_FIELD}(?:,{_FIELD}){{7}}\z"
 # A line of eight word-like fields: a candidate copy of the header.
-HEADER_LIKE_PATTERN = r"^[ \t]*[a-z_]+[ \t]*(?:,[ \t]*[a-z_]+[ \t]*){7}\z"
+HEADER_LIKE_PATTERN = rf"^{_BLANK}*[a-z_]+{_BLANK}*(?:,{_BLANK}*[a-z_]+{_BLANK}*){{7}}\z"
 
 
 def _clean_field(c: Column) -> Column:
@@ -79,28 +85,28 @@ def classify_lines(log_lines: DataFrame) -> DataFrame:
     )
     with_header = lines.join(headers, F.col("file_name") == F.col("__h_file"), "left").drop("__h_file")
 
-    canonical = F.array_sort(F.array(*[F.lit(c) for c in schemas.ACTIVITY_COLUMNS]))
     normalised = F.expr(f"transform(__fields, x -> lower({_trim_sql('x')}))")
     # The cheap pattern gate runs first, so the per-field check only runs on
     # lines that look like a header.
     looks_like_header = F.lower(F.col("__text")).rlike(HEADER_LIKE_PATTERN)
-    is_header_copy = looks_like_header & (F.array_sort(normalised) == canonical)
+    is_header_copy = looks_like_header & (normalised == F.col("__names"))
     all_numbers = F.col("__text").rlike(ALL_NUMBERS_PATTERN)
 
-    values = {}
+    values, unfit = {}, F.lit(False)
     for name in schemas.ACTIVITY_COLUMNS:
         pos = F.array_position(F.col("__names"), name).cast("int")
         raw = F.when(pos > 0, _clean_field(F.try_element_at(F.col("__fields"), pos)))
         digits = F.regexp_replace(raw, r"\.0+$", "")
         target = "int" if name in schemas.INT_ACTIVITY_COLUMNS else "bigint"
         values[name] = F.when(raw != "", digits.try_cast(target))
+        unfit = unfit | F.coalesce((raw != "") & digits.try_cast(target).isNull(), F.lit(False))
 
     status = (
         F.when(F.col("line_no") == 1, F.lit(STATUS_HEADER))
         .when(F.regexp_replace(F.col("__text"), _TRIM_PATTERN, "") == "", F.lit(STATUS_BLANK))
         .when(is_header_copy, F.lit(STATUS_HEADER))
         .when(F.size("__fields") != len(schemas.ACTIVITY_COLUMNS), F.lit(REASON_FIELD_COUNT))
-        .when(~all_numbers, F.lit(REASON_BAD_VALUE))
+        .when(~all_numbers | unfit, F.lit(REASON_BAD_VALUE))
         .when(values["log_seq"].isNull(), F.lit(REASON_MISSING_LOG_SEQ))
         .otherwise(F.lit(STATUS_VALID))
     )
@@ -130,16 +136,16 @@ WITH l AS (
 ), f AS (
   SELECT file_name, line_no, line, t, string_split(t, ',') AS fields FROM l
 ), h AS (
-  SELECT file_name, list_transform(fields, lambda x: lower(regexp_replace(x, '^[ \t]+|[ \t]+$', '', 'g'))) AS names
+  SELECT file_name, list_transform(fields, lambda x: lower(regexp_replace(x, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g'))) AS names
   FROM f WHERE line_no = 1
 ), c AS (
   SELECT f.*, h.names,
     list_transform(fields, lambda x: CASE
-      WHEN length(regexp_replace(x, '^[ \t]+|[ \t]+$', '', 'g')) >= 2
-           AND regexp_replace(x, '^[ \t]+|[ \t]+$', '', 'g') LIKE '"%"'
-      THEN substring(regexp_replace(x, '^[ \t]+|[ \t]+$', '', 'g'), 2,
-                     length(regexp_replace(x, '^[ \t]+|[ \t]+$', '', 'g')) - 2)
-      ELSE regexp_replace(x, '^[ \t]+|[ \t]+$', '', 'g') END) AS clean
+      WHEN length(regexp_replace(x, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g')) >= 2
+           AND regexp_replace(x, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') LIKE '"%"'
+      THEN substring(regexp_replace(x, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g'), 2,
+                     length(regexp_replace(x, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g')) - 2)
+      ELSE regexp_replace(x, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') END) AS clean
   FROM f LEFT JOIN h USING (file_name)
 ), v AS (
   SELECT *,
@@ -155,12 +161,14 @@ WITH l AS (
 ), s AS (
   SELECT *, CASE
     WHEN line_no = 1 THEN 'header'
-    WHEN regexp_replace(t, '^[ \t]+|[ \t]+$', '', 'g') = '' THEN 'blank'
-    WHEN len(fields) = 8 AND list_sort(list_transform(fields, lambda x: lower(regexp_replace(x, '^[ \t]+|[ \t]+$', '', 'g'))))
-         = list_sort(['log_seq','user_id','item_id','cat_id','seller_id','brand_id','time_stamp','action_type'])
+    WHEN regexp_replace(t, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') = '' THEN 'blank'
+    WHEN len(fields) = 8 AND list_transform(fields, lambda x: lower(regexp_replace(x, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g'))) = names
       THEN 'header'
     WHEN len(fields) <> 8 THEN 'field_count'
     WHEN NOT list_bool_and(list_transform(clean, lambda x: x = '' OR regexp_full_match(x, '-?[0-9]+(\.0+)?'))) THEN 'bad_value'
+    WHEN list_bool_or(list_transform(range(1, 9), lambda i: coalesce(
+           clean[list_position(names, ['log_seq','user_id','item_id','cat_id','seller_id','brand_id','time_stamp','action_type'][i])] <> ''
+           AND [log_seq, user_id, item_id, cat_id, seller_id, brand_id, time_stamp, action_type][i] IS NULL, false))) THEN 'bad_value'
     WHEN log_seq IS NULL THEN 'missing_log_seq'
     ELSE 'valid' END AS status
   FROM v
@@ -179,3 +187,17 @@ INGEST_LOG_LINES_SQL = _CLASSIFY_SQL + """
 SELECT log_seq, user_id, item_id, cat_id, seller_id, brand_id, time_stamp, action_type FROM activity
 UNION ALL
 SELECT log_seq, user_id, item_id, cat_id, seller_id, brand_id, time_stamp, action_type FROM winners WHERE rk = 1"""
+
+
+EXPORT_LOAD_REPORT_SQL = _CLASSIFY_SQL + """
+, k AS (
+  SELECT *, status = 'valid' AND log_seq IN (SELECT log_seq FROM activity) AS known FROM s
+), r AS (
+  SELECT *, CASE WHEN status = 'valid' AND NOT known
+    THEN row_number() OVER (PARTITION BY status, known, log_seq ORDER BY file_name DESC, line_no DESC) END AS rk
+  FROM k
+)
+SELECT file_name, count(*), count(*) FILTER (status IN ('header', 'blank')),
+  count(*) FILTER (status IN ('field_count', 'bad_value', 'missing_log_seq')), count(*) FILTER (known),
+  count(*) FILTER (rk > 1), count(*) FILTER (rk = 1)
+FROM r GROUP BY file_name"""

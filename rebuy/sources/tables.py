@@ -1,7 +1,7 @@
 """Loading the input tables from a folder of Parquet files or CSV exports.
 
 A folder holds one Parquet file (or directory) per table, named
-``<table>.parquet``. Columns are selected by name and cast to the types in
+``<table>.parquet``, or else CSV files in ``<table>.csv``. Columns are selected by name and cast to the types in
 :mod:`rebuy.schemas`, so extra or reordered columns do no harm and every
 later plan prunes columns down to the Parquet scan.
 """
@@ -9,8 +9,11 @@ later plan prunes columns down to the Parquet scan.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,9 +38,15 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table from ``folder``, conformed to its schema."""
-    df = spark.read.parquet(table_path(folder, name))
+    """One input table from ``folder``, conformed to its schema. Without a Parquet
+    table, the CSV files of ``<name>.csv`` are read."""
     schema = TABLE_SCHEMAS.get(name)
+    try:
+        df = spark.read.parquet(table_path(folder, name))
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return read_csv_files(spark, f"{folder.rstrip('/')}/{name}.csv", schema)
     return conform(df, schema) if schema is not None else df
 
 
@@ -107,7 +116,11 @@ def table_state(spark: SparkSession, folder: str, names: list[str]) -> str:
     """A text that changes whenever a file of the named tables does."""
     parts = []
     for name in names:
-        files = spark.read.parquet(f"{folder}/{name}.parquet").select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        try:
+            table = spark.read.parquet(table_path(folder, name))
+        except AnalysisException:
+            table = spark.read.text(f"{folder.rstrip('/')}/{name}.csv")
+        files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
         parts.append(str(files.agg(F.count("*"), F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)"))).first()))
     return "|".join(parts)
 
@@ -124,6 +137,32 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, order_c
     (see :func:`with_file_order`) for files that carry none.
     """
     raw = spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False).csv(path)
+    cols = _csv_columns(raw, schema)
+    if order_col is not None:
+        return with_file_order(raw, order_col).select(*cols, order_col)
+    return raw.select(cols)
+
+
+def read_csv_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Like :func:`read_csv_table`, for folders whose files order their columns
+    differently: files with one header are read together. A file that lacks a
+    column of ``schema`` is an error that names it; ``prob``, a placeholder, may be
+    absent."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"))
+    files: dict[str, list[str]] = {}
+    for row in lines.where("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header")).collect():  # one row per file
+        names = {name.strip(' "\r').lower() for name in row.header.split(",")}
+        missing = [f.name for f in schema.fields if f.name not in names | {"prob"}]
+        if missing:
+            raise ValueError(f"{unquote(row.file)} has no column {', '.join(missing)}")
+        files.setdefault(row.header, []).append(unquote(row.file))
+    parts = [spark.read.option("header", True).option("enforceSchema", False).csv(own) for _, own in sorted(files.items())]
+    empty = spark.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, (part.select(_csv_columns(part, schema)) for part in parts), empty)
+
+
+def _csv_columns(raw: DataFrame, schema: T.StructType) -> list[Column]:
+    """The columns of ``schema``, by name and with its types, from text columns."""
     by_name = {c.strip().lower(): c for c in raw.columns}
     cols = []
     for field in schema.fields:
@@ -139,9 +178,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, order_c
         else:
             value = text
         cols.append(value.try_cast(field.dataType).alias(field.name))
-    if order_col is not None:
-        return with_file_order(raw, order_col).select(*cols, order_col)
-    return raw.select(cols)
+    return cols
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:

@@ -1,8 +1,10 @@
 """CSV exports read back by column name, with number formats of hand-made
 files (the rows are made up for the test)."""
 
+import pytest
+
 from rebuy import schemas
-from rebuy.sources.tables import read_csv_table, write_csv_table
+from rebuy.sources.tables import read_csv_files, read_csv_table, read_table, write_csv_table
 
 
 def test_reordered_columns_and_number_formats(spark, tmp_path):
@@ -42,3 +44,16 @@ def test_file_order_column_follows_the_file(spark, tmp_path):
     by_order = [r["log_seq"] for r in sorted(rows, key=lambda r: r["row_seq"])]
     assert by_order == sorted(by_order)
     assert len({r["row_seq"] for r in rows}) == len(rows) == 40000
+
+
+def test_files_with_their_own_column_orders(spark, tmp_path):
+    folder = tmp_path / "profiles.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text("user_id,age_range,gender\n1,3,0\n9007199254740993,,1\n")
+    (folder / "b c.csv").write_text("GENDER, user_id ,age_range\n1.0,2.0,5.0\n")
+    (folder / "empty.csv").write_text("")
+    rows = read_table(spark, str(tmp_path), "profiles").collect()
+    assert sorted(map(tuple, rows)) == [(1, 3, 0), (2, 5, 1), (9007199254740993, None, 1)]
+    (folder / "d.csv").write_text("user_id,gender\n1,3\n")
+    with pytest.raises(ValueError, match="d.csv has no column age_range"):
+        read_csv_files(spark, str(folder), schemas.PROFILE_SCHEMA)

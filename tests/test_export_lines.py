@@ -29,6 +29,11 @@ LINES = [
     ("b.csv", 2, "1,2,3,4,5,1102,3,200\r"),
     ("b.csv", 3, "1,2,3,4,5,1102,3,100\r"),
     ("b.csv", 4, "-3,2,3,4,5,1102,-1,201\r\r"),
+    ("b.csv", 5, "1,2,3,4,5,99999999999,3,202"),
+    ("b.csv", 6, "1,2,3,4,5,1102,3,99999999999999999999"),
+    ("b.csv", 7, "1,2,3,4,5,\u00a0,3,203"),
+    ("b.csv", 8, HEADER_A),
+    ("b.csv", 9, HEADER_B),
 ]
 
 
@@ -54,8 +59,13 @@ def test_statuses(classified):
     assert status[("a.csv", 12)] == "bad_value"
     assert status[("b.csv", 1)] == "header"
     assert status[("b.csv", 2)] == "valid"
-    # Only one trailing carriage return is removed.
-    assert status[("b.csv", 4)] == "bad_value"
+    # A second carriage return is white space around the last field.
+    assert status[("b.csv", 4)] == "valid"
+    # Too large for a day token, too large for a log position, and a no-break space.
+    assert [status[("b.csv", n)] for n in (5, 6, 7)] == ["bad_value"] * 3
+    # Another file's header is no copy of this file's.
+    assert status[("b.csv", 8)] == "bad_value"
+    assert status[("b.csv", 9)] == "header"
 
 
 def test_values_follow_each_files_header(classified):
@@ -68,8 +78,8 @@ def test_values_follow_each_files_header(classified):
 
 def test_quarantine_keeps_the_stored_line(classified):
     rows = {(r["file_name"], r["line_no"]): r for r in quarantined_lines(classified).collect()}
-    assert set(rows) == {("a.csv", n) for n in (7, 8, 9, 10, 11, 12)} | {("b.csv", 4)}
-    assert rows[("b.csv", 4)]["line"].endswith("\r\r")
+    assert set(rows) == {("a.csv", n) for n in (7, 8, 9, 10, 11, 12)} | {("b.csv", n) for n in (5, 6, 7, 8)}
+    assert rows[("b.csv", 7)]["line"] == "1,2,3,4,5,\u00a0,3,203"
 
 
 def test_merge_inserts_only_unseen_and_latest(spark, classified):
@@ -77,7 +87,7 @@ def test_merge_inserts_only_unseen_and_latest(spark, classified):
     merged = merge_events(activity, valid_events(classified))
     rows = merged.collect()
     seqs = sorted(r["log_seq"] for r in rows)
-    assert seqs == [1, 100, 101, 102, 200]
+    assert seqs == [1, 100, 101, 102, 200, 201]
     one = [r for r in rows if r["log_seq"] == 1][0]
     # log_seq 1 comes only from a.csv line 13; b.csv line 3 repeats the known log_seq 100.
     assert one["user_id"] == 9

@@ -5,7 +5,7 @@ import pytest
 
 from table_checks import assert_same_rows, duck_for, sf_dir
 from rebuy.operators import aggregates, cleaning, ingest, joins, profiling, splits
-from rebuy.plans import feature_jobs, features, table_jobs
+from rebuy.plans import feature_jobs, features, stream_jobs, table_jobs
 from rebuy.sources import export_lines
 
 CASES = {
@@ -18,6 +18,7 @@ CASES = {
     "features_mean_profile": (feature_jobs.features_mean_profile, features.FEATURES_MEAN_PROFILE_SQL),
     "candidate_features": (feature_jobs.candidate_features, features.CANDIDATE_FEATURES_SQL),
     "feature_null_counts": (feature_jobs.feature_null_counts, features.FEATURE_NULL_COUNTS_SQL),
+    "candidate_feature_drift": (feature_jobs.candidate_feature_drift, features.CANDIDATE_FEATURE_DRIFT_SQL),
     "preview_features": (feature_jobs.preview_features, features.PREVIEW_FEATURES_SQL),
     "feature_matrix": (feature_jobs.feature_matrix_job, features.FEATURE_MATRIX_SQL),
     "attach_profile": (feature_jobs.attach_profile_job, joins.ATTACH_PROFILE_SQL),
@@ -32,6 +33,8 @@ CASES = {
     "pair_activity_features": (feature_jobs.pair_activity_features, aggregates.PAIR_ACTIVITY_FEATURES_SQL),
     "quarantined_log_lines": (table_jobs.quarantined_log_lines, export_lines.QUARANTINED_LOG_LINES_SQL),
     "ingest_log_lines": (table_jobs.ingest_log_lines, export_lines.INGEST_LOG_LINES_SQL),
+    "export_load_report": (table_jobs.export_load_report, export_lines.EXPORT_LOAD_REPORT_SQL),
+    "stream_quarantined_log_lines": (stream_jobs.stream_quarantined_log_lines, export_lines.QUARANTINED_LOG_LINES_SQL),
     "activity_dedupe": (table_jobs.activity_dedupe, ingest.ACTIVITY_DEDUPE_SQL),
     "activity_validation_report": (table_jobs.activity_validation_report, profiling.ACTIVITY_VALIDATION_REPORT_SQL),
     "table_shapes": (table_jobs.table_shapes, profiling.TABLE_SHAPES_SQL),
