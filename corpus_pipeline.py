@@ -28,8 +28,9 @@ def deduplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that also stand earlier in the corpus."""
-    return without_repeats(docs)
+    """Cut passages of over 50 words that also stand earlier in the corpus, and of
+    400 bytes, which text without blanks reaches in fewer words."""
+    return without_repeats(docs, n_words=51)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -94,6 +94,13 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
     return running
 
 
+def running_hashes(hashes: np.ndarray) -> np.ndarray:
+    """Like :func:`prefix_hashes`, over units that have hashes of their own."""
+    running = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _power("up", len(hashes)), out=running[1:])
+    return running
+
+
 def span_hashes(running: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the bytes from each start to each end; equal bytes have
     equal hashes wherever they stand."""
@@ -105,8 +112,7 @@ def shingles(hashes: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray,
     first run of each text. A text of fewer words, but not none, has one run of
     all its words."""
     counts = np.diff(first)
-    running = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * _power("up", len(hashes)), out=running[1:])
+    running = running_hashes(hashes)
     runs = np.where(counts >= n, counts - n + 1, np.minimum(counts, 1))
     at = np.concatenate([[0], np.cumsum(runs)])
     starts = np.repeat(first[:-1] - at[:-1], runs) + np.arange(at[-1])

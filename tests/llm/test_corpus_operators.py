@@ -108,6 +108,15 @@ def test_repeated_passages(documents, texts, keep_first):
         assert rows[k]["kept"] == bytes(b for b, gone in zip(t, covered) if not gone)
 
 
+def test_repeated_words(spark):
+    """Passages of 51 short words go, those of 50 stay, and so do other documents."""
+    short, unspaced = [f"{k:x}" for k in range(300, 420)], "".join(map(chr, range(0x4E00, 0x4E00 + 140)))
+    texts = {1: "One " + " ".join(short[:51]) + " two.", 2: "Three, " + ",  ".join(short[:51]).upper() + "; four é.", 3: "Five " + " ".join(short[:50]) + " six.",
+             4: " ".join(short[60:111]), 5: "(" + " ".join(short[60:111]) + ")", 6: prose(9, 300), 7: unspaced, 8: f"文{unspaced}字"}
+    kept = by_id(repeated_passages.without_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), n_words=51))
+    assert {k: r["text"] for k, r in kept.items()} == {k: t for k, t in texts.items() if k not in (2, 5, 8)} | {2: "Three, ; four é.", 8: "文字"}
+
+
 def test_rule_counts(texts):
     rows = [*texts.values(), "\n\na\n a\na\n", "a b a b a b", "x\nx"]
     for text, counts in zip(rows, quality_rules.count_rules(pa.array(rows))):
