@@ -22,7 +22,10 @@ LEARNED_ROLE = "assistant"
 #: Characters after which a long conversation goes on in another row.
 SEGMENT_CHARS = 1 << 20
 
-_TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
+#: A turn has its two control strings and none within its role or text, as a
+#: tokenizer takes any of them for control, wherever it stands.
+_TURN = re.compile(r"""<\|im_start\|>((?:[^<\n]|<(?!\|im_(?:start|end)\|>))*+)\n
+                       ((?:[^<]++|<(?!\|im_(?:start|end)\|>))*+)<\|im_end\|>\n""", re.VERBOSE)
 
 
 def escape(text: str) -> str:
