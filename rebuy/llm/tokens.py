@@ -66,7 +66,8 @@ _MARKS = frozenset(",.;:!?")
 def _pieces(text: str) -> list[Piece]:
     """Pieces that start with their white space. Where blanks and line ends
     always stand alone between words, plain splitting finds them fastest."""
-    if len(text.split()) != text.count(" ") + text.count("\n") + 1:
+    words = text.split()
+    if len(words) != text.count(" ") + text.count("\n") + 1 or len(" ".join(words)) != len(text):
         return [(piece,) for piece in _PIECE.findall(text)]
     head, *rest = text.replace("\n", " \n").split(" ")
     return [(head,), *rest]

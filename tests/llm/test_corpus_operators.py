@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 from rebuy.llm import (chat_format, decontamination, license_scan, near_duplicates, packing, quality_classifier, quality_rules, repeated_passages, sharding,
-                       token_files)
+                       token_files, tokens)
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -202,6 +202,13 @@ def test_packing(documents, texts):
         assert at <= packing.CAPACITY
 
 
+def test_ids_of_mixed_white_space():
+    path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    rows = ["a\tb\tc\n\n\nd", "a\u00a0b\u00a0c  \nd", "a\tb\n c", "\na\tb", "a\tb ", "a b\nc", "a\tb c"]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in tokens.PieceEncoder(path).encode(rows)]
+    assert found == [token_ids("byte_bpe_50k.json", text, 0)[:-1] for text in rows]
+
+
 def test_pieces_add_up():
     for n in range(packing.CAPACITY):
         assert sum(packing.piece_lengths(n)) == n and all(x == packing.CAPACITY // (packing.CAPACITY // x) for x in packing.piece_lengths(n))
