@@ -1,13 +1,15 @@
 """Corpus jobs over a folder of Parquet tables: ``documents``, ``labels``,
-``benchmark`` and ``conversations``."""
+``benchmark``, ``conversations`` and ``embeddings``."""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rebuy.llm import chat_format, decontamination, license_scan, near_duplicates, packing, quality_classifier, quality_rules, repeated_passages, sharding, token_files
+from rebuy.llm import (chat_format, decontamination, hard_negatives, license_scan, near_duplicates, packing, quality_classifier, quality_rules, repeated_passages, sharding,
+                       token_alignment, token_files, toxicity)
 from rebuy.session import fresh_output_path
 
 
@@ -69,3 +71,18 @@ def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Find license phrases and notices in all documents."""
     return license_scan.license_notices(_documents(spark, folder))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Find which tokens of two tokenizers stand for the same text in all documents."""
+    return token_alignment.alignment_report(_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def mine_hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Find hard negatives for every fiftieth vector among all."""
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def find_toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the toxicity of all documents and locate their toxic sentences."""
+    return toxicity.toxicity_report(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))

@@ -13,10 +13,12 @@ import re
 
 import numpy as np
 
-#: Pieces that are kept at most; the memory starts anew beyond that.
-REMEMBERED = 1_000_000
+#: Pieces that are kept at most (about 60 MB); the memory starts anew beyond that.
+REMEMBERED = 250_000
 
-_PIECE = re.compile(r"\s*\S+|\s+")
+#: Tokenizers don't count these as white space, but Python does.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+_PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 #: A piece is a string without its leading blank, or else a one-tuple of all
 #: its characters.
@@ -67,7 +69,7 @@ def _pieces(text: str) -> list[Piece]:
     """Pieces that start with their white space. Where blanks and line ends
     always stand alone between words, plain splitting finds them fastest."""
     words = text.split()
-    if len(words) != text.count(" ") + text.count("\n") + 1 or len(" ".join(words)) != len(text):
+    if len(words) != text.count(" ") + text.count("\n") + 1 or len(" ".join(words)) != len(text) or _SEPARATORS.search(text):
         return [(piece,) for piece in _PIECE.findall(text)]
     head, *rest = text.replace("\n", " \n").split(" ")
     return [(head,), *rest]
