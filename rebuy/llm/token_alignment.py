@@ -28,6 +28,10 @@ PART_CHARS = 1 << 20
 #: Up to so many different pairs are sent to all tasks (about 40 MB).
 SENT_PAIRS = 1_000_000
 
+#: How byte-level tokenizers of this kind split texts before merging.
+BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_BLANK = re.compile(r"\s{1000}")
+
 _CUT = re.compile("(?<=[^ ▁]) (?=[^ ▁])")
 
 
@@ -46,6 +50,25 @@ def byte_level_tokens(path: str) -> list[bytes]:
     return tokens
 
 
+class ByteTokenizer:
+    """A byte-level BPE tokenizer whose ids follow the order of its merges, so that its
+    vocabulary tells all merges."""
+
+    def __init__(self, path: str):
+        import tiktoken
+
+        self.tokens = byte_level_tokens(path)
+        ranks = {token: k for k, token in enumerate(self.tokens) if token != b"<|endoftext|>"}
+        self._fast = tiktoken.Encoding("bytes", pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._path = path
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of the text with a blank before it. Special tokens are ordinary text."""
+        if _LONG_BLANK.search(text):  # beyond what the fast one's pattern can match
+            return np.frombuffer(encoder(self._path).encode([" " + text])[0], "<u4")
+        return np.array(self._fast.encode_ordinary(" " + text), "<u4")
+
+
 class PieceTokenizer:
     """A SentencePiece model whose pieces hold blanks only at their start."""
 
@@ -69,27 +92,28 @@ class PieceTokenizer:
 class _Side:
     """What alignment needs to know of each id of one tokenizer."""
 
-    def __init__(self, tokens: list[bytes]):
+    def __init__(self, tokens: list[bytes], last: str):
         self.tokens = tokens
         self.sizes = np.array([len(t) for t in tokens])
         self.marked = np.array([t[:1] == b" " for t in tokens])
+        #: Each id as text, before another of its group and as the last one.
+        self.names = [f"{k}{end}" for k in range(len(tokens)) for end in (",", last)]
 
     def spells(self, ids: np.ndarray, text: bytes) -> bool:
         return b"".join(map(self.tokens.__getitem__, ids.tolist())) == text
 
-    def joints(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens that start with a blank, but not the first, and where they start."""
-        places = np.flatnonzero(self.marked[ids[1:]]) + 1
-        return places, np.cumsum(self.sizes[ids])[places - 1]
+
+Windows = list[tuple[tuple[int, ...], tuple[int, ...]]]
 
 
 class Aligner:
     """Aligns the ids of a byte-level tokenizer (a) and a piece tokenizer (b)."""
 
     def __init__(self, byte_path: str, piece_path: str):
-        self._bytes, self._pieces = encoder(byte_path), PieceTokenizer(piece_path)
-        self._a, self._b = _Side(byte_level_tokens(byte_path)), _Side(self._pieces.tokens)
-        self._known: dict[tuple[bytes, bytes], tuple[bytes, bytes]] = {}
+        self._bytes, self._pieces = ByteTokenizer(byte_path), PieceTokenizer(piece_path)
+        self._a, self._b = _Side(self._bytes.tokens, "|"), _Side(self._pieces.tokens, ";")
+        self._names = self._a.names + self._b.names
+        self._known: dict[tuple[tuple[int, ...], tuple[int, ...]], tuple[str, bytes]] = {}
 
     def align(self, text: str | None) -> tuple[int, int, bytes, np.ndarray]:
         """Numbers of ids in a and b, the groups as text, and the linked pair of each
@@ -97,31 +121,42 @@ class Aligner:
         nothing = 0, 0, b"", np.zeros(0, np.int64)
         if not text:
             return nothing
-        a, b = np.frombuffer(self._bytes.encode([" " + text])[0], "<u4"), self._pieces.encode(text)
+        a, b = self._bytes.encode(text), self._pieces.encode(text)
         raw = b" " + text.encode()
         if not (self._a.spells(a, raw) and self._b.spells(b, raw)):
             return nothing
-        (in_a, at_a), (in_b, at_b) = self._a.joints(a), self._b.joints(b)
-        shared = np.zeros((2, len(raw)), bool)
-        shared[0, at_a] = shared[1, at_b] = True
-        cuts_a, cuts_b = (4 * np.concatenate([[0], places[shared[other, at]], [len(ids)]]) for places, at, other, ids in ((in_a, at_a, 1, a), (in_b, at_b, 0, b)))
+        ends_a, ends_b = np.cumsum(self._a.sizes[a]), np.cumsum(self._b.sizes[b])
+        ends = np.zeros((2, len(raw) + 1), bool)
+        ends[0, ends_a] = ends[1, ends_b] = True
+        last_a, last_b = ends[1, ends_a], ends[0, ends_b]  # tokens whose end both share
+        cuts_a, cuts_b = self._cuts(a, b, last_a, last_b)
+        ids_a, ids_b = tuple(a.tolist()), tuple(b.tolist())
+        windows = [(ids_a[i:j], ids_b[k:m]) for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+        found = list(map(self._known.get, windows))
+        if None in found:
+            self._learn(windows, found, cuts_a, cuts_b, a, b, last_a, last_b)
+        return len(a), len(b), "".join([groups for groups, _ in found])[:-1].encode(), np.frombuffer(b"".join([links for _, links in found]), np.int64)
+
+    def _cuts(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> tuple[list[int], list[int]]:
+        """Where windows start in a and b: behind shared ends, if both go on with a
+        blank. The numbers of ids come last."""
+        at_a, at_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+        both = self._a.marked[a[at_a[:-1]]] & self._b.marked[b[at_b[:-1]]]
+        return [0, *at_a[:-1][both].tolist(), len(a)], [0, *at_b[:-1][both].tolist(), len(b)]
+
+    def _learn(self, windows: Windows, found: list[tuple[str, bytes] | None], cuts_a: list[int], cuts_b: list[int], a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> None:
+        """Align the windows that aren't known yet, and remember them."""
         if len(self._known) > REMEMBERED:
             self._known.clear()
-        bytes_a, bytes_b, cuts_a, cuts_b = a.tobytes(), b.tobytes(), cuts_a.tolist(), cuts_b.tolist()
-        found = [self._known.get(own) or self._learn(own) for own in
-                 ((bytes_a[i:j], bytes_b[k:m]) for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:]))]
-        return len(a), len(b), b";".join([groups for groups, _ in found]), np.frombuffer(b"".join([links for _, links in found]), np.int64)
-
-    def _learn(self, window: tuple[bytes, bytes]) -> tuple[bytes, bytes]:
-        a, b = (np.frombuffer(ids, "<u4") for ids in window)
-        ends_a, ends_b = np.cumsum(self._a.sizes[a]), np.cumsum(self._b.sizes[b])
-        _, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        links = a[last_a].astype(np.int64) << 32 | b[last_b]
-        spelled = []
-        for i, j, k, m in zip([0, *last_a + 1], last_a + 1, [0, *last_b + 1], last_b + 1):
-            spelled.append(",".join(map(str, a[i:j].tolist())) + "|" + ",".join(map(str, b[k:m].tolist())))
-        self._known[window] = ";".join(spelled).encode(), links.tobytes()
-        return self._known[window]
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        links = (a[last_a].astype(np.int64) << 32 | b[last_b]).tobytes()
+        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+        codes = np.concatenate([2 * a.astype(np.int64) + last_a, len(self._a.names) + 2 * b.astype(np.int64) + last_b])[order].tolist()
+        groups, names = [*group_a.tolist(), len(links) // 8], self._names
+        for w in [w for w, known in enumerate(found) if known is None]:
+            i, j = cuts_a[w], cuts_a[w + 1]
+            spelled = "".join([names[c] for c in codes[i + cuts_b[w]:j + cuts_b[w + 1]]])
+            found[w] = self._known[windows[w]] = spelled, links[8 * groups[i]:8 * groups[j]]
 
 
 @functools.cache

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rebuy.llm.texts import ALNUM, LOWER, mix, prefix_hashes, span_hashes, text_bytes, words
 
 #: Labelled documents that the model learns from, at most, and their bytes together.
-FIT_ROWS, FIT_BYTES = 6000, 32 << 20
+FIT_ROWS, FIT_BYTES = 5000, 16 << 20
 #: Longer texts are read in parts, cut at white space. The parts' sentences count together.
 PART_BYTES = 1 << 20
 #: A sentence of more words is judged in stretches of so many.
@@ -32,6 +32,10 @@ SENTENCE_WORDS = 40
 STEMS = (4, 5, 6)
 #: A word or beginning is learned if so many sampled documents hold it.
 WORD_DOCUMENTS = 3
+#: Logit of a sentence without telling words. So low that those of a book don't add up.
+SENTENCE = -10.0
+#: Logit of a toxic label that no sentence explains.
+UNEXPLAINED = -5.0
 STEPS, BATCH, RATE, PENALTY = 300, 256, 0.1, 3e-5
 
 _ENDS = np.zeros(256, bool)
@@ -139,38 +143,63 @@ def _groups(texts: list[bytes | None]) -> Iterator[list[tuple[int, int, bytes]]]
         yield own
 
 
+def _read_all(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A row of hashes for each word of all sentences, the first row of each sentence
+    (with the total last), and the sentence's text."""
+    forms, sizes, of_sentence = [np.zeros((0, len(STEMS) + 1), np.uint64)], [], []
+    for own in _groups([t.encode() if t else None for t in texts]):
+        bags = read_sentences(pa.array([part for _, _, part in own], pa.large_binary()))
+        forms.append(bags.words.reshape(-1, len(STEMS) + 1))
+        sizes.append(np.diff(bags.sentences) // (len(STEMS) + 1))
+        of_sentence.append(np.repeat([k for k, _, _ in own], np.diff(bags.texts)))
+    return np.concatenate(forms), np.concatenate([[0], *sizes]).cumsum().astype(int), np.concatenate([np.zeros(0, int), *of_sentence])
+
+
+def _vocabulary(forms: np.ndarray, of_text: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes that enough texts hold, and for each word's hashes their places among
+    them; others get the place behind the last."""
+    known, slot, total = [], np.empty(forms.shape, np.int32), 0
+    for k in range(forms.shape[1]):
+        own, index = np.unique(forms[:, k], return_inverse=True)
+        once = np.unique(index * np.int64(n_texts) + of_text) // n_texts
+        common = np.bincount(once, minlength=len(own)) >= WORD_DOCUMENTS
+        slot[:, k] = np.where(common, np.cumsum(common) - 1 + total, -1)[index]
+        known.append(own[common])
+        total += len(known[-1])
+    slot[slot < 0] = total
+    return np.concatenate(known), slot
+
+
 def train(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
     """A model fitted to document labels by Adam on the noisy-or's cross-entropy, in
     batches of neighbours; ``texts`` should be in random order."""
-    bags = read_sentences(pa.array(texts, pa.large_string()))
-    known, index = np.unique(bags.words, return_inverse=True)
-    of_text = np.repeat(np.arange(len(texts)), np.diff(bags.sentences[bags.texts]))
-    once = np.unique(index * np.int64(len(texts)) + of_text) // len(texts)
-    common = np.bincount(once, minlength=len(known)) >= WORD_DOCUMENTS
-    slot = np.where(common, np.cumsum(common) - 1, common.sum())[index]  # the last one is for all others
-    values = np.concatenate([np.zeros(common.sum() + 1), [-6.0, -3.0]])
+    forms, heads, of_sentence = _read_all(texts)
+    known, slot = _vocabulary(forms, np.repeat(of_sentence, np.diff(heads)), len(texts))
+    texts_at = np.searchsorted(of_sentence, np.arange(len(texts) + 1))
+    values = np.zeros(len(known) + 1)  # the last word stands for all unknown ones
     mean, square = np.zeros_like(values), np.zeros_like(values)
     rare = np.sqrt((len(toxic) - toxic.sum()) / toxic.sum())  # how much more a toxic text weighs
     starts = range(0, len(texts), BATCH)
     for step in range(1, STEPS + 1):
         at = starts[step % len(starts)]
-        first = bags.texts[at:at + BATCH + 1]
-        sentences = bags.sentences[first[0]:first[-1] + 1]
-        own = slot[sentences[0]:sentences[-1]]
+        first = texts_at[at:at + BATCH + 1]
+        sentences = heads[first[0]:first[-1] + 1] * slot.shape[1]
+        own = slot.ravel()[sentences[0]:sentences[-1]]
         first, sentences, label = first - first[0], sentences - sentences[0], toxic[at:at + BATCH]
-        logits = values[-2] + _sums(values[own], sentences)
-        clean = _softplus(values[-1]) + _sums(_softplus(logits), first)
+        logits = SENTENCE + _sums(values[own], sentences)
+        clean = _softplus(UNEXPLAINED) + _sums(_softplus(logits), first)
         # Slope of the cross-entropy by -log(chance that nothing in the text is toxic).
         slope = np.where(label == 1, -rare / np.expm1(np.clip(clean, 1e-9, 500)), 1) / len(label)
         by_sentence = np.repeat(slope, np.diff(first)) / (1 + np.exp(-logits))
-        by_word = np.bincount(own, np.repeat(by_sentence, np.diff(sentences)), minlength=len(values) - 2)
-        by_word[-1] = 0
-        steep = np.concatenate([by_word + PENALTY * values[:-2], [by_sentence.sum(), slope.sum() / (1 + np.exp(-values[-1]))]])
+        by_word = np.bincount(own, np.repeat(by_sentence, np.diff(sentences)), minlength=len(values))
+        steep = by_word + PENALTY * values
+        steep[-1] = 0
         mean += 0.1 * (steep - mean)
         square += 0.01 * (steep**2 - square)
         rate = RATE * (1 - step / (STEPS + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         values -= rate * mean / (np.sqrt(square) + 1e-8)
-    return ToxicityModel(known[common], values[:-3], float(values[-2]), float(values[-1]))
+    order = np.argsort(known)
+    return ToxicityModel(known[order], values[:-1][order], SENTENCE, UNEXPLAINED)
 
 
 def held_out(doc_id: Column) -> Column:
