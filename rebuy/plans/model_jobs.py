@@ -18,6 +18,8 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +28,10 @@ from pyspark.sql import types as T
 from rebuy import schemas
 from rebuy.models import estimators as est
 from rebuy.models.adaboost import RealAdaBoost, RealAdaBoostModel, leaf_score
-from rebuy.models.evaluation import accuracy, accuracy_report, majority_rate_expr
+from rebuy.models.evaluation import accuracy, accuracy_report, auc, majority_rate_expr
+from rebuy.models.network import fit_network, weight_rows
 from rebuy.models.selection import importance_table, importances_of, selected_positions, slicer
+from rebuy.models.stacking import VOTE_COLUMNS, StackingClassifier, StackingModel, vote_patterns
 from rebuy.models.tuning import BOOSTING_GRID, Score, best_setting, cross_validate_boosting, grid_settings
 from rebuy.operators.splits import (
     HOLDOUT_SPLIT_BOOSTING_SQL,
@@ -44,7 +48,6 @@ from rebuy.sources.tables import load_inputs, table_state
 BOOSTING_TEST_FRACTION = 0.55
 STACK_TEST_FRACTION = 0.20
 SPLIT_SEED = 10
-VOTE_COLUMNS = ["vote_mlp", "vote_logistic", "vote_tree", "vote_forest", "vote_boosting"]
 
 
 def model_input(spark: SparkSession, folder: str, fill_log: bool = False, profile_fill: str = "constant") -> DataFrame:
@@ -105,6 +108,14 @@ def mlp_holdout(spark: SparkSession, folder: str) -> DataFrame:
     return _holdout_fit(spark, folder, STACK_TEST_FRACTION, lambda _: est.mlp(len(schemas.FEATURES)), "mlp")
 
 
+def network_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights of the network with ReLU units and an L2 penalty, fitted to the raw
+    features of the 80% training side, with the loss's derivative by each."""
+    rows = with_sides(model_input(spark, folder), _holdout_sides(spark, folder, STACK_TEST_FRACTION))
+    fitted = fit_network(right_size(materialize(rows.where(F.col("side") == "train").select("features", "label"))))
+    return spark.createDataFrame(weight_rows(fitted), "layer INT, from_unit INT, to_unit INT, weight DOUBLE, gradient DOUBLE")
+
+
 def adaboost_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Real AdaBoost (50 rounds, rate 0.1, stumps) on the 80% training side."""
     rows = with_sides(model_input(spark, folder), _holdout_sides(spark, folder, STACK_TEST_FRACTION))
@@ -163,6 +174,19 @@ _TUNED_CACHE: dict[tuple[str, str], TunedBoosting] = {}
 _TUNED_LOCK = threading.Lock()
 
 
+def search_boosting(train: DataFrame, grid: dict[str, list] = BOOSTING_GRID) -> tuple[list[int], list[Score], GBTClassificationModel, VectorSlicer]:
+    """Selected feature positions, the score of every setting, the refit best model
+    and the selector that it needs; all from the training rows."""
+    positions = selected_positions(_importances(train))
+    selector = slicer(positions)
+    train_sel = selector.transform(train)
+    train_pairs = train_sel.select("pair_seq", "label").distinct()
+    folds = stratified_folds(train_pairs, ["pair_seq"], "label", k=3).select("pair_seq", "fold")
+    train_folds = right_size(materialize(train_sel.join(folds, "pair_seq")))
+    scores, model = cross_validate_boosting(train_folds, grid_settings(grid), "selected_vec")
+    return positions, scores, model, selector
+
+
 def tune_boosting(spark: SparkSession, folder: str, grid: dict[str, list] = BOOSTING_GRID) -> TunedBoosting:
     """The tuned boosting job: 45/55 split, median-importance selection on the
     training rows, 3-fold class-balanced search, refit, holdout accuracy.
@@ -176,13 +200,7 @@ def tune_boosting(spark: SparkSession, folder: str, grid: dict[str, list] = BOOS
         if key in _TUNED_CACHE:
             return _TUNED_CACHE[key]
     train, test = _boosting_train_test(spark, folder)
-    positions = selected_positions(_importances(train))
-    selector = slicer(positions)
-    train_sel = selector.transform(train)
-    train_pairs = train_sel.select("pair_seq", "label").distinct()
-    folds = stratified_folds(train_pairs, ["pair_seq"], "label", k=3).select("pair_seq", "fold")
-    train_folds = right_size(materialize(train_sel.join(folds, "pair_seq")))
-    scores, model = cross_validate_boosting(train_folds, grid_settings(grid), "selected_vec")
+    positions, scores, model, selector = search_boosting(train, grid)
     best = best_setting(scores)
     scored = model.transform(selector.transform(test)).withColumn(
         "prediction", (est.class1_probability("cv") > 0.5).cast("int")
@@ -274,11 +292,12 @@ def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 # Scoring ------------------------------------------------------------------
 
 
-def candidate_model_input(spark: SparkSession, folder: str, activity: DataFrame | None = None) -> DataFrame:
+def candidate_model_input(spark: SparkSession, folder: str, activity: DataFrame | None = None, fill_log: bool = False) -> DataFrame:
     """Candidate features filled forward, leftovers 0 / -1, with ``vec``; from
     the folder's log unless another one is given."""
     t = load_inputs(spark, folder)
-    feats = leftover_fill(build_features(t.candidates, t.profiles, t.activity if activity is None else activity, missing="ffill"))
+    feats = leftover_fill(build_features(t.candidates, t.profiles, t.activity if activity is None else activity, missing="ffill",
+                                         fill_log=fill_log))
     vector = F.array(*[F.col(c).cast("double") for c in schemas.FEATURES])
     return feats.select("pair_seq", "user_id", "merchant_id", array_to_vector(vector).alias(est.FEATURES_COL))
 
@@ -318,91 +337,72 @@ def score_candidates_mlp(spark: SparkSession, folder: str) -> DataFrame:
 @dataclass
 class Stack:
     votes: DataFrame
-    meta: RealAdaBoostModel
+    model: StackingModel
     predictions: DataFrame
     n_base: int
 
 
-def _fit_base_models(base: DataFrame, n_base: int) -> list:
-    makers = [
-        est.mlp(len(schemas.FEATURES)),
-        est.logistic(1.0, n_base),
-        est.decision_tree(max_depth=4, seed=0),
-        est.random_forest(n_trees=10, seed=2),
-        est.boosted_trees(seed=0),
-    ]
-    with ThreadPoolExecutor(max_workers=len(makers)) as pool:
-        return list(pool.map(lambda m: m.fit(base), makers))
-
-
-def vote_table(matrix: DataFrame, pairs: DataFrame, save_to: str | None = None) -> tuple[DataFrame, int]:
-    """Fit the five base models on 'base' rows; votes of the 'meta' and 'test'
-    rows, and the number of base rows. ``save_to`` keeps the fitted models."""
-    sides = stacking_split(pairs, PAIR_KEYS).select("pair_seq", "side")
-    rows = materialize(with_sides(matrix, sides))
-    base = rows.where(F.col("side") == "base")
-    n_base = base.count()
-    models = _fit_base_models(base, n_base)
-    if save_to:
-        for name, model in zip(["mlp", "logistic", "tree", "forest", "boosting"], models):
-            model.write().overwrite().save(f"{save_to}/{name}")
-    scored = rows.where(F.col("side") != "base")
-    for model in models:
-        scored = model.transform(scored)
-    prefixes = ["mlp", "logistic", "tree", "forest", "gbt"]
-    votes = right_size(materialize(scored.select(
-        "pair_seq", "side", "label",
-        *[(est.class1_probability(p) > 0.5).cast("int").alias(v) for p, v in zip(prefixes, VOTE_COLUMNS)],
-    )))
-    return votes, n_base
-
-
-def vote_patterns(votes: DataFrame) -> DataFrame:
-    """Meta rows collapsed to counts per vote pattern and label (at most 64 rows)."""
-    return (
-        votes.where(F.col("side") == "meta")
-        .groupBy(*VOTE_COLUMNS, "label")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
+def stack_input(spark: SparkSession, folder: str, fill_log: bool = False) -> DataFrame:
+    """Model input with each row's ``side``: base, meta or test."""
+    sides = stacking_split(load_inputs(spark, folder).labelled_pairs, PAIR_KEYS)
+    return right_size(materialize(with_sides(model_input(spark, folder, fill_log=fill_log), sides)))
 
 
-def _votes_vector(df: DataFrame) -> DataFrame:
-    vec = array_to_vector(F.array(*[F.col(c).cast("double") for c in VOTE_COLUMNS]))
-    return df.withColumn(est.FEATURES_COL, vec).withColumn(est.LABEL_COL, F.col("label").cast("double"))
+def vote_table(model: StackingModel, rows: DataFrame) -> DataFrame:
+    """The base models' votes on the 'meta' and 'test' rows."""
+    votes = model.votes(rows.where(F.col("side") != "base"))
+    return right_size(materialize(votes.select("pair_seq", "side", "label", *VOTE_COLUMNS)))
 
 
-def fit_meta_model(votes: DataFrame, trace: bool = False) -> RealAdaBoostModel:
-    """Real AdaBoost (50 rounds, rate 0.1, stumps, seed 0) on the collapsed meta votes."""
-    patterns = _votes_vector(vote_patterns(votes))
-    return RealAdaBoost(rounds=50, learning_rate=0.1, max_depth=1, seed=0, weight_col="n_rows", trace=trace).fit(patterns)
+def _stack_path(spark: SparkSession, folder: str, fill_log: bool) -> str:
+    """Where the stacked model fitted on the tables as they are is kept."""
+    state = hashlib.sha256(table_state(spark, folder, TRAINING_TABLES).encode()).hexdigest()[:16]
+    return output_path(spark, "models", folder_key(folder), f"{'stack_log_filled' if fill_log else 'stack'}-{state}")
 
 
 def stack(spark: SparkSession, folder: str, fill_log: bool = False, trace: bool = False) -> Stack:
-    matrix = model_input(spark, folder, fill_log=fill_log)
-    votes, n_base = vote_table(matrix, load_inputs(spark, folder).labelled_pairs,
-                               save_to=output_path(spark, "models", folder_key(folder), "stack_log_filled" if fill_log else "stack"))
-    meta = fit_meta_model(votes, trace=trace)
-    target = output_path(spark, "models", folder_key(folder), "stack_log_filled" if fill_log else "stack")
-    meta.save(f"{target}/meta")
-    test = _votes_vector(votes.where(F.col("side") == "test"))
-    predictions = meta.transform(test).select(
-        "pair_seq", "label", F.col("adaboost_prediction").cast("int").alias("prediction")
-    )
-    return Stack(votes=votes, meta=meta, predictions=predictions, n_base=n_base)
+    """Fit the stacked model, save it, and predict the test rows."""
+    rows = stack_input(spark, folder, fill_log)
+    learner = StackingClassifier(trace=trace)
+    model = StackingModel(learner.fit_base(rows))
+    votes = vote_table(model, rows)
+    model.meta = learner.fit_meta(votes.where(F.col("side") == "meta"))
+    model.write().overwrite().save(_stack_path(spark, folder, fill_log))
+    predictions = model.score_votes(votes.where(F.col("side") == "test")).select(
+        "pair_seq", "label", F.col("stack_prediction").alias("prediction"), F.col("stack_p1").alias("probability"))
+    return Stack(votes=votes, model=model, predictions=predictions, n_base=rows.where(F.col("side") == "base").count())
+
+
+def saved_stack(spark: SparkSession, folder: str) -> StackingModel:
+    """The stacked model on log-filled features, loaded from an earlier run, also of
+    another session. It is fitted only if none is saved for the tables as they are."""
+    path = _stack_path(spark, folder, fill_log=True)
+    try:
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException:
+        return stack(spark, folder, fill_log=True).model
+    return StackingModel.load(path)
+
+
+def score_candidates_stack(spark: SparkSession, folder: str) -> DataFrame:
+    """Class-1 probability of every candidate row from the saved stacked model, on
+    features of the log filled forward as in training; written as a CSV folder."""
+    scored = saved_stack(spark, folder).transform(candidate_model_input(spark, folder, fill_log=True))
+    return export_scores(scored.withColumn("prob", F.col("stack_p1")), folder, "stack")
 
 
 def vote_features(spark: SparkSession, folder: str) -> DataFrame:
     """Base-model votes for the meta and test rows."""
-    matrix = model_input(spark, folder)
-    return vote_table(matrix, load_inputs(spark, folder).labelled_pairs)[0]
+    rows = stack_input(spark, folder)
+    return vote_table(StackingModel(StackingClassifier().fit_base(rows)), rows)
 
 
 def vote_pattern_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return vote_patterns(vote_features(spark, folder))
+    return vote_patterns(vote_features(spark, folder).where(F.col("side") == "meta"))
 
 
 def stacking_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    return stack(spark, folder).predictions
+    return stack(spark, folder).predictions.select("pair_seq", "label", "prediction")
 
 
 def train_stack(spark: SparkSession, folder: str) -> DataFrame:
@@ -426,7 +426,7 @@ def adaboost_vote_rounds(spark: SparkSession, folder: str) -> DataFrame:
     weight normaliser and weighted error."""
     result = stack(spark, folder, trace=True)
     rows = []
-    for r in result.meta.trace:
+    for r in result.model.meta.trace:
         feature = VOTE_COLUMNS[r.feature] if r.feature is not None else None
         left = None if r.left_p is None else leaf_score(r.left_p)
         right = None if r.right_p is None else leaf_score(r.right_p)
@@ -501,6 +501,55 @@ def train_tuned_adaboost(spark: SparkSession, folder: str, grid: dict[str, list]
     return spark.createDataFrame([(rounds, rate, depth, cv_acc, float(stats["acc"]), float(stats["maj"]))], schema)
 
 
+# Comparison ------------------------------------------------------------------
+
+
+def _mlp_version(spark: SparkSession, folder: str) -> DataFrame:
+    return mlp_holdout(spark, folder)
+
+
+def _adaboost_version(spark: SparkSession, folder: str) -> DataFrame:
+    rows = with_sides(model_input(spark, folder, fill_log=True, profile_fill="mean"), _holdout_sides(spark, folder, STACK_TEST_FRACTION))
+    model = tune_adaboost(rows.where(F.col("side") == "train"))[2]
+    return model.transform(rows.where(F.col("side") == "test")).select(
+        "label", F.col("adaboost_prediction").alias("prediction"), F.col("adaboost_p1").alias("probability"))
+
+
+def _stacking_version(spark: SparkSession, folder: str) -> DataFrame:
+    test = stack_input(spark, folder, fill_log=True).where(F.col("side") == "test")
+    return saved_stack(spark, folder).transform(test).select("label", F.col("stack_prediction").alias("prediction"), F.col("stack_p1").alias("probability"))
+
+
+def _boosting_version(spark: SparkSession, folder: str) -> DataFrame:
+    rows = with_sides(model_input(spark, folder), _holdout_sides(spark, folder, STACK_TEST_FRACTION))
+    _, _, model, selector = search_boosting(rows.where(F.col("side") == "train"))
+    return _prediction_rows(model.transform(selector.transform(rows.where(F.col("side") == "test"))), "cv")
+
+
+VERSIONS = {"mlp": _mlp_version, "adaboost": _adaboost_version, "stacking": _stacking_version, "boosting": _boosting_version}
+
+
+def compare_predictions(spark: SparkSession, versions: dict[str, DataFrame]) -> DataFrame:
+    """One row per version from its test rows (``label``, ``prediction``,
+    ``probability``): n_test, accuracy, auc and majority_rate."""
+    rows = []
+    for name, predictions in versions.items():
+        kept = materialize(predictions.select("label", "prediction", "probability"))
+        report = accuracy_report(kept).first()
+        rows.append((name, report.n_rows, report.accuracy, auc(kept), report.majority_rate))
+    return spark.createDataFrame(rows, "version STRING, n_test BIGINT, accuracy DOUBLE, auc DOUBLE, majority_rate DOUBLE")
+
+
+def compare_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The neural network, AdaBoost, the stacked and the boosted model, each with its
+    own features and settings, trained on the same 80% of the pairs and compared on the
+    rest. Selection, search and fitting see no test row. A stacked model that is saved
+    for these tables is used as it is, as it learned from the same pairs."""
+    with ThreadPoolExecutor(max_workers=len(VERSIONS)) as pool:
+        fitted = dict(zip(VERSIONS, pool.map(lambda version: version(spark, folder), VERSIONS.values())))
+    return compare_predictions(spark, fitted)
+
+
 
 HOLDOUT_ACCURACY_SQL = (
     "WITH ff AS (" + FEATURES_FFILL_SQL + "), sides AS (" + HOLDOUT_SPLIT_BOOSTING_SQL + ")\n"
