@@ -12,6 +12,7 @@ import functools
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from rebuy.llm.storage import stored
 from rebuy.llm.tokens import encoder
 
 #: Windows that are remembered at most; the memory starts anew beyond that.
-REMEMBERED = 150_000
+REMEMBERED = 250_000
 #: Longer texts go through the piece tokenizer in parts, cut at single blanks.
 PART_CHARS = 1 << 20
 #: Up to so many different pairs are sent to all tasks (about 40 MB).
@@ -62,11 +63,12 @@ class ByteTokenizer:
         self._fast = tiktoken.Encoding("bytes", pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._path = path
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of the text with a blank before it. Special tokens are ordinary text."""
+    def encode(self, text: str) -> list[int]:
+        """Ids of the text with a blank before it, whose tokens always spell it. Special
+        tokens are ordinary text."""
         if _LONG_BLANK.search(text):  # beyond what the fast one's pattern can match
-            return np.frombuffer(encoder(self._path).encode([" " + text])[0], "<u4")
-        return np.array(self._fast.encode_ordinary(" " + text), "<u4")
+            return np.frombuffer(encoder(self._path).encode([" " + text])[0], "<u4").tolist()
+        return self._fast.encode_ordinary(" " + text)
 
 
 class PieceTokenizer:
@@ -80,13 +82,13 @@ class PieceTokenizer:
         self._whole = any("▁" in p.lstrip("▁") for p in pieces)
         self.tokens = [bytes([int(p[1:-1], 16)]) if self._model.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)]
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str) -> list[int]:
         """Ids of the text with a blank before it."""
         parts, at = [], 0
         while not self._whole and len(text) - at > PART_CHARS and (cut := _CUT.search(text, at + PART_CHARS)):
             parts.append(text[at:cut.start()])
             at = cut.end()  # the tokenizer adds this blank again
-        return np.concatenate([np.array(self._model.encode(part, num_threads=1), "<u4") for part in [*parts, text[at:]]])
+        return list(chain.from_iterable(self._model.encode(part, num_threads=1) for part in [*parts, text[at:]]))
 
 
 class _Side:
@@ -99,9 +101,6 @@ class _Side:
         #: Each id as text, before another of its group and as the last one.
         self.names = [f"{k}{end}" for k in range(len(tokens)) for end in (",", last)]
 
-    def spells(self, ids: np.ndarray, text: bytes) -> bool:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist())) == text
-
 
 Windows = list[tuple[tuple[int, ...], tuple[int, ...]]]
 
@@ -121,16 +120,16 @@ class Aligner:
         nothing = 0, 0, b"", np.zeros(0, np.int64)
         if not text:
             return nothing
-        a, b = self._bytes.encode(text), self._pieces.encode(text)
+        ids_a, ids_b = tuple(self._bytes.encode(text)), tuple(self._pieces.encode(text))
         raw = b" " + text.encode()
-        if not (self._a.spells(a, raw) and self._b.spells(b, raw)):
+        if b"".join(map(self._b.tokens.__getitem__, ids_b)) != raw:
             return nothing
+        a, b = np.array(ids_a, np.int64), np.array(ids_b, np.int64)
         ends_a, ends_b = np.cumsum(self._a.sizes[a]), np.cumsum(self._b.sizes[b])
         ends = np.zeros((2, len(raw) + 1), bool)
         ends[0, ends_a] = ends[1, ends_b] = True
         last_a, last_b = ends[1, ends_a], ends[0, ends_b]  # tokens whose end both share
         cuts_a, cuts_b = self._cuts(a, b, last_a, last_b)
-        ids_a, ids_b = tuple(a.tolist()), tuple(b.tolist())
         windows = [(ids_a[i:j], ids_b[k:m]) for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
         found = list(map(self._known.get, windows))
         if None in found:
@@ -149,9 +148,9 @@ class Aligner:
         if len(self._known) > REMEMBERED:
             self._known.clear()
         group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
-        links = (a[last_a].astype(np.int64) << 32 | b[last_b]).tobytes()
+        links = (a[last_a] << 32 | b[last_b]).tobytes()
         order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
-        codes = np.concatenate([2 * a.astype(np.int64) + last_a, len(self._a.names) + 2 * b.astype(np.int64) + last_b])[order].tolist()
+        codes = np.concatenate([2 * a + last_a, len(self._a.names) + 2 * b + last_b])[order].tolist()
         groups, names = [*group_a.tolist(), len(links) // 8], self._names
         for w in [w for w, known in enumerate(found) if known is None]:
             i, j = cuts_a[w], cuts_a[w + 1]
