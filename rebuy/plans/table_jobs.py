@@ -14,7 +14,7 @@ from rebuy.operators.splits import PAIR_KEYS, holdout_split, stacking_split, str
 from rebuy.plans.features import build_features, features_keep_sql
 from rebuy.session import folder_key, fresh_output_path, materialize, published
 from rebuy.sources.export_lines import INGEST_LOG_LINES_SQL, classify_lines, quarantined_lines, valid_events
-from rebuy.sources.tables import load_inputs, read_csv_table, read_log_lines, read_table, write_csv_table
+from rebuy.sources.tables import load_inputs, read_as_stored, read_csv_table, read_log_lines, read_table, write_csv_table
 
 
 def stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -87,7 +87,7 @@ def activity_validation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_shapes(spark: SparkSession, folder: str) -> DataFrame:
     names = ["activity", "profiles", "labelled_pairs", "candidate_pairs"]
-    return profiling.table_shapes({n: read_table(spark, folder, n) for n in names})
+    return profiling.table_shapes({n: read_as_stored(spark, folder, n) for n in names})
 
 
 def activity_null_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,6 +50,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(df, schema) if schema is not None else df
 
 
+def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table with all the columns that its files have; those of CSV files as text."""
+    try:
+        return spark.read.parquet(table_path(folder, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.read.option("header", True).csv(f"{folder.rstrip('/')}/{name}.csv")
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The input tables of one folder."""

@@ -4,7 +4,8 @@ files (the rows are made up for the test)."""
 import pytest
 
 from rebuy import schemas
-from rebuy.sources.tables import read_csv_files, read_csv_table, read_table, write_csv_table
+from rebuy.plans import table_jobs
+from rebuy.sources.tables import read_as_stored, read_csv_files, read_csv_table, read_table, write_csv_table
 
 
 def test_reordered_columns_and_number_formats(spark, tmp_path):
@@ -57,3 +58,11 @@ def test_files_with_their_own_column_orders(spark, tmp_path):
     (folder / "d.csv").write_text("user_id,gender\n1,3\n")
     with pytest.raises(ValueError, match="d.csv has no column age_range"):
         read_csv_files(spark, str(folder), schemas.PROFILE_SCHEMA)
+
+
+def test_shapes_count_stored_columns(spark, tmp_path):
+    for name in ("activity", "profiles", "labelled_pairs", "candidate_pairs"):
+        spark.createDataFrame([(1, 2, 3)], "user_id int, age_range int, note int").write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.createDataFrame([(1, 2)], "a int, b int").write.option("header", True).csv(f"{tmp_path}/csv/activity.csv")
+    assert {(r.n_rows, r.n_cols) for r in table_jobs.table_shapes(spark, str(tmp_path)).collect()} == {(1, 3)}
+    assert read_as_stored(spark, f"{tmp_path}/csv", "activity").columns == ["a", "b"]

@@ -96,3 +96,28 @@ def test_compared_versions(spark):
     table = spark.createDataFrame([(1, 1, 0.9), (0, 1, 0.6), (0, 0, 0.6), (0, 0, 0.1)], "label int, prediction int, probability double")
     rows = model_jobs.compare_predictions(spark, {"a": table, "b": table.withColumn("probability", F.lit(0.5))}).collect()
     assert [tuple(r) for r in rows] == [("a", 4, 0.75, 1.0, 0.75), ("b", 4, 0.75, 0.5, 0.75)]
+
+
+def test_votes_and_predictions_of_all_pairs(spark):
+    folder = sf_dir("sf0.001")
+    sides = {r.pair_seq: r.side for r in table_jobs.stacking_split_job(spark, folder).collect()}
+    result = model_jobs.stack(spark, folder, trace=True)
+    votes = result.votes.collect()
+    assert {r.pair_seq: r.side for r in votes} == {k: side for k, side in sides.items() if side != "base"}
+    predicted = {r.pair_seq: r.prediction for r in result.predictions.collect()}
+    assert set(predicted) == {k for k, side in sides.items() if side == "test"}
+    by_votes = {}
+    for r in votes:
+        if r.side == "test":
+            by_votes.setdefault(tuple(r[v] for v in stacking.VOTE_COLUMNS), set()).add(predicted[r.pair_seq])
+    assert all(len(found) == 1 for found in by_votes.values())
+    rounds = result.model.meta.trace
+    assert [r.round for r in rounds] == list(range(1, len(rounds) + 1)) and len(rounds) == len(result.model.meta.trees)
+    assert all(0 <= r.weighted_error < 0.5 + 1e-9 and (r.feature is None or r.feature < 5) for r in rounds)
+
+
+def test_adaboost_search_takes_the_best_setting(spark):
+    rows = _rows(spark, 240, 3)
+    grid = {"rounds": [1, 3], "learning_rate": [0.5], "max_depth": [1]}
+    best, score, model = model_jobs.tune_adaboost(rows, grid, k=2)
+    assert best in [(1, 0.5, 1), (3, 0.5, 1)] and len(model.trees) <= best[0] and 0.5 < score <= 1
