@@ -209,6 +209,15 @@ def test_ids_of_mixed_white_space():
     assert found == [token_ids("byte_bpe_50k.json", text, 0)[:-1] for text in rows]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_of_odd_white_space(name):
+    """Information separators are no white space to tokenizers, though Python says so."""
+    draw = random.Random(6)
+    rows = [",\x1f", "a\x1cb", "\x1d \x1e"] + ["".join(draw.choice(["a", "The", ",", " ", "\n", "\t", "\x1c", "\x1f", "\x85", "\u00a0", "\u2003"]) for _ in range(12)) for _ in range(300)]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in tokens.PieceEncoder(os.path.join(TOKENIZERS, name)).encode(rows)]
+    assert found == [token_ids(name, text, 0)[:-1] for text in rows]
+
+
 def test_pieces_add_up():
     for n in range(packing.CAPACITY):
         assert sum(packing.piece_lengths(n)) == n and all(x == packing.CAPACITY // (packing.CAPACITY // x) for x in packing.piece_lengths(n))
