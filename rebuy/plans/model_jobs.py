@@ -28,11 +28,14 @@ from pyspark.sql import types as T
 from rebuy import schemas
 from rebuy.models import estimators as est
 from rebuy.models.adaboost import RealAdaBoost, RealAdaBoostModel, leaf_score
+from rebuy.models.boosting import fit_boosting
+from rebuy.models.calibration import calibrated, calibration_curve
 from rebuy.models.evaluation import accuracy, accuracy_report, auc, majority_rate_expr
 from rebuy.models.network import fit_network, weight_rows
 from rebuy.models.selection import importance_table, importances_of, selected_positions, slicer
 from rebuy.models.stacking import VOTE_COLUMNS, StackingClassifier, StackingModel, vote_patterns
-from rebuy.models.tuning import BOOSTING_GRID, Score, best_setting, cross_validate_boosting, grid_settings
+from rebuy.models.tuning import BOOSTING_GRID, Score, best_setting, cross_validate_boosting, grid_settings, score_each_fit
+from rebuy.operators.ranking import ranked_within
 from rebuy.operators.splits import (
     HOLDOUT_SPLIT_BOOSTING_SQL,
     PAIR_KEYS,
@@ -174,16 +177,20 @@ _TUNED_CACHE: dict[tuple[str, str], TunedBoosting] = {}
 _TUNED_LOCK = threading.Lock()
 
 
+def search_folds(train: DataFrame) -> DataFrame:
+    """Training rows with the ``fold`` (0 to 2) of their pair, each class dealt evenly."""
+    pairs = train.select("pair_seq", "label").distinct()
+    folds = stratified_folds(pairs, ["pair_seq"], "label", k=3).select("pair_seq", "fold")
+    return right_size(materialize(train.join(folds, "pair_seq")))
+
+
 def search_boosting(train: DataFrame, grid: dict[str, list] = BOOSTING_GRID) -> tuple[list[int], list[Score], GBTClassificationModel, VectorSlicer]:
     """Selected feature positions, the score of every setting, the refit best model
     and the selector that it needs; all from the training rows."""
     positions = selected_positions(_importances(train))
     selector = slicer(positions)
     train_sel = selector.transform(train)
-    train_pairs = train_sel.select("pair_seq", "label").distinct()
-    folds = stratified_folds(train_pairs, ["pair_seq"], "label", k=3).select("pair_seq", "fold")
-    train_folds = right_size(materialize(train_sel.join(folds, "pair_seq")))
-    scores, model = cross_validate_boosting(train_folds, grid_settings(grid), "selected_vec")
+    scores, model = cross_validate_boosting(search_folds(train_sel), grid_settings(grid), "selected_vec")
     return positions, scores, model, selector
 
 
@@ -282,6 +289,23 @@ def train_tuned_boosting(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def grid_search_scores_each_fit(spark: SparkSession, folder: str, grid: dict[str, list] = BOOSTING_GRID) -> DataFrame:
+    """The grid's scores from a model of its own for every setting and fold, to check
+    those of the faster search."""
+    train, _ = _boosting_train_test(spark, folder)
+    folds = search_folds(slicer(selected_positions(_importances(train))).transform(train))
+    scores = score_each_fit(folds, grid_settings(grid), "selected_vec")
+    return spark.createDataFrame([(s.setting.n_trees, s.setting.learning_rate, s.setting.max_depth, s.mean_accuracy) for s in scores], GRID_SCHEMA)
+
+
+def boosting_tree_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """All nodes of 100 boosted trees that start from the class share, each shrunk to a
+    tenth, fitted to the 45% training side; for inspection and for scoring elsewhere."""
+    train, _ = _boosting_train_test(spark, folder)
+    rows = [(n.tree, n.node, None if n.feature is None else schemas.FEATURES[n.feature], n.threshold, n.n_rows, n.value) for n in fit_boosting(train)]
+    return spark.createDataFrame(rows, "tree INT, node INT, feature STRING, threshold DOUBLE, n_rows BIGINT, value DOUBLE")
+
+
 def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """A fixed rule (purchase_times >= 2) scored on the boosting holdout."""
     _, test = _boosting_train_test(spark, folder)
@@ -303,8 +327,8 @@ def candidate_model_input(spark: SparkSession, folder: str, activity: DataFrame
 
 
 def export_scores(scored: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write user_id, merchant_id, prob as CSV with a header, replacing earlier
-    output for the same input folder."""
+    """Write user_id, merchant_id, prob as CSV with a header, as the new version of
+    the output for this input folder."""
     return published(scored.select("user_id", "merchant_id", "prob"), "predictions", folder_key(folder), name, file_format="csv")
 
 
@@ -315,6 +339,31 @@ def score_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return export_scores(scored.withColumn("prob", est.class1_probability("cv")), folder, "tuned_boosting")
 
 
+def holdout_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """What the saved boosting model's probabilities mean on the held-out 55%: buyers per
+    probability, and the corrected chance."""
+    _, test = _boosting_train_test(spark, folder)
+    scored = saved_boosting(spark, folder).transform(test)
+    return calibration_curve(scored.select("label", est.class1_probability("cv").alias("prob")))
+
+
+def target_lists(scores: DataFrame, curve: DataFrame) -> DataFrame:
+    """Each merchant's shoppers by falling ``prob``, with the chance that each buys again
+    and the buyers that the list up to there promises. Of repeated pairs the greatest
+    ``prob`` counts; equal ones are ordered by user_id."""
+    pairs = scores.groupBy("merchant_id", "user_id").agg(F.max("prob").alias("prob"))
+    chances = calibrated(materialize(pairs), curve, "repeat_chance")
+    ranked = ranked_within(chances, "merchant_id", [F.col("prob").desc(), F.col("user_id").asc()], "repeat_chance", running="expected_buyers")
+    return ranked.select("merchant_id", "user_id", "position", "prob", "repeat_chance", "expected_buyers")
+
+
+def merchant_target_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Whom each merchant should write to first; also written as CSV with a header, as a
+    new version beside the earlier lists."""
+    lists = target_lists(score_candidates(spark, folder), materialize(holdout_calibration(spark, folder)))
+    return published(lists, "target_lists", folder_key(folder), file_format="csv")
+
+
 def rescore_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """New scores from the saved model once the late log exports are merged;
     nothing is trained again."""

@@ -16,7 +16,9 @@ import tempfile
 import uuid
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "spark.rebuy.output.dir"
 
@@ -85,13 +87,40 @@ def folder_key(folder: str) -> str:
 
 
 def published(df: DataFrame, *parts: str, file_format: str = "parquet") -> DataFrame:
-    """Write ``df`` under :func:`output_path`, replacing what an earlier run wrote
-    there, and return its rows from a checkpoint, which no later run replaces."""
+    """Write ``df`` as the new version of the output at :func:`output_path` and return its
+    rows from a checkpoint.
+
+    A version gets a folder of its own, and counts only once it is complete and listed
+    in ``versions`` beside it. A run that is stopped leaves the earlier version in force,
+    and its readers are never disturbed. Old versions stay until someone removes them.
+    """
+    spark, root, version = df.sparkSession, output_path(df.sparkSession, *parts), uuid.uuid4().hex
     kept = materialize(df)
-    kept.write.mode("overwrite").format(file_format).option("header", True).save(output_path(df.sparkSession, *parts))
+    kept.write.format(file_format).option("header", True).save(f"{root}/{version}")
+    number = (_latest_version(spark, root) or (0, None))[0] + 1
+    spark.createDataFrame([(number, version)], _VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/versions")
     return kept
 
 
+_VERSION_SCHEMA = "number BIGINT, folder STRING"
+
+
+def _latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    try:
+        versions = spark.read.schema(_VERSION_SCHEMA).parquet(f"{root}/versions")
+    except AnalysisException:  # nothing published yet
+        return None
+    latest = versions.agg(F.max(F.struct("number", "folder")).alias("v")).first().v
+    return latest and (latest.number, latest.folder)
+
+
+def published_path(spark: SparkSession, *parts: str) -> str | None:
+    """The folder of the latest complete version of an output; None if there is none."""
+    root = output_path(spark, *parts)
+    latest = _latest_version(spark, root)
+    return latest and f"{root}/{latest[1]}"
+
+
 def fresh_output_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under :func:`output_root` (for per-run streams)."""
     return output_path(spark, *parts, uuid.uuid4().hex)
