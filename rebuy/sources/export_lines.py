@@ -56,11 +56,12 @@ ALL_NUMBERS_PATTERN = rf"^{_FIELD}(?:,{_FIELD}){{7}}\z"
 HEADER_LIKE_PATTERN = rf"^{_BLANK}*[a-z_]+{_BLANK}*(?:,{_BLANK}*[a-z_]+{_BLANK}*){{7}}\z"
 
 
-def _clean_field(c: Column) -> Column:
-    """Trim white space, then drop one pair of enclosing double quotes."""
-    trimmed = F.regexp_replace(c, _TRIM_PATTERN, "")
-    quoted = (F.length(trimmed) >= 2) & trimmed.startswith('"') & trimmed.endswith('"')
-    return F.when(quoted, trimmed.substr(F.lit(2), F.length(trimmed) - 2)).otherwise(trimmed)
+def _numbers(text: Column) -> Column:
+    """The digits of a line's eight fields; null unless every field is a number or empty.
+    Such a line holds nothing else but white space, quotes and zeros after a point, so
+    these are taken out of the whole line at once."""
+    bare = F.regexp_replace(F.translate(text, " \t\n\r\f\v\"", ""), "[.]0+", "")
+    return F.when(text.rlike(ALL_NUMBERS_PATTERN), F.split(bare, ",", -1))
 
 
 def _strip_cr(c: Column) -> Column:
@@ -72,12 +73,13 @@ def _trim_sql(x: str) -> str:
 
 
 def classify_lines(log_lines: DataFrame) -> DataFrame:
-    """Every line with ``status`` and, for data lines, the eight typed values.
+    """Every line with ``status`` and, for lines of numbers, the eight typed values.
 
     ``status`` is 'header', 'blank', 'valid' or a rejection reason.
     """
     text = _strip_cr(F.col("line"))
-    lines = log_lines.select("file_name", "line_no", "line", F.split(text, ",", -1).alias("__fields"), text.alias("__text"))
+    lines = log_lines.select("file_name", "line_no", "line", F.split(text, ",", -1).alias("__fields"), text.alias("__text"),
+                             _numbers(text).alias("__numbers"))
 
     headers = lines.where(F.col("line_no") == 1).select(
         F.col("file_name").alias("__h_file"),
@@ -90,23 +92,20 @@ def classify_lines(log_lines: DataFrame) -> DataFrame:
     # lines that look like a header.
     looks_like_header = F.lower(F.col("__text")).rlike(HEADER_LIKE_PATTERN)
     is_header_copy = looks_like_header & (normalised == F.col("__names"))
-    all_numbers = F.col("__text").rlike(ALL_NUMBERS_PATTERN)
 
     values, unfit = {}, F.lit(False)
     for name in schemas.ACTIVITY_COLUMNS:
         pos = F.array_position(F.col("__names"), name).cast("int")
-        raw = F.when(pos > 0, _clean_field(F.try_element_at(F.col("__fields"), pos)))
-        digits = F.regexp_replace(raw, r"\.0+$", "")
-        target = "int" if name in schemas.INT_ACTIVITY_COLUMNS else "bigint"
-        values[name] = F.when(raw != "", digits.try_cast(target))
-        unfit = unfit | F.coalesce((raw != "") & digits.try_cast(target).isNull(), F.lit(False))
+        digits = F.when(pos > 0, F.try_element_at(F.col("__numbers"), pos))
+        values[name] = digits.try_cast("int" if name in schemas.INT_ACTIVITY_COLUMNS else "bigint")
+        unfit = unfit | F.coalesce((digits != "") & values[name].isNull(), F.lit(False))
 
     status = (
         F.when(F.col("line_no") == 1, F.lit(STATUS_HEADER))
         .when(F.regexp_replace(F.col("__text"), _TRIM_PATTERN, "") == "", F.lit(STATUS_BLANK))
         .when(is_header_copy, F.lit(STATUS_HEADER))
         .when(F.size("__fields") != len(schemas.ACTIVITY_COLUMNS), F.lit(REASON_FIELD_COUNT))
-        .when(~all_numbers | unfit, F.lit(REASON_BAD_VALUE))
+        .when(F.col("__numbers").isNull() | unfit, F.lit(REASON_BAD_VALUE))
         .when(values["log_seq"].isNull(), F.lit(REASON_MISSING_LOG_SEQ))
         .otherwise(F.lit(STATUS_VALID))
     )
