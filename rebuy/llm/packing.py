@@ -13,13 +13,14 @@ import functools
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebuy.llm.storage import stored
 from rebuy.llm.texts import chunks
-from rebuy.llm.tokens import encoder
+from rebuy.llm.tokens import TEXT_BYTES, encoder
 
 CAPACITY = 1024
 
@@ -35,24 +36,24 @@ def piece_lengths(n: int, capacity: int = CAPACITY) -> tuple[int, ...]:
 
 
 def _pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
-    end = end_id.to_bytes(4, "little")
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, numbered = encoder(tokenizer).encode, Counter()
+        encode, numbered = encoder(tokenizer).encode_column, Counter()
         for batch in batches:
-            for part in chunks(batch, "text"):
-                rows = []
-                for doc_id, worker, ids in zip(part["doc_id"].to_pylist(), part["worker"].to_pylist(), encode(part["text"].to_pylist())):
-                    ids += end
-                    n, start = len(ids) // 4, 0
-                    for length in (*[capacity] * (n // capacity), *piece_lengths(n % capacity, capacity)):
-                        rows.append((doc_id, start, length, ids[4 * start:4 * (start + length)], n, worker, numbered[length]))
-                        numbered[length] += 1
-                        start += length
-                yield pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names)
-
-    names = ["doc_id", "start", "length", "ids", "doc_tokens", "worker", "number"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int32(), pa.int64()]
+            for part in chunks(batch, "text", TEXT_BYTES):
+                ids, at = encode(part["text"], end_id)
+                totals = np.diff(at)
+                cuts = [(*[capacity] * (n // capacity), *piece_lengths(n % capacity, capacity)) for n in totals.tolist()]
+                owner = np.repeat(np.arange(len(cuts)), [len(own) for own in cuts])
+                lengths, numbers = [length for own in cuts for length in own], []
+                for length in lengths:
+                    numbers.append(numbered[length])
+                    numbered[length] += 1
+                ends = np.concatenate([[0], np.cumsum(lengths)])
+                yield pa.record_batch({
+                    "doc_id": part["doc_id"].take(pa.array(owner)), "start": pa.array(ends[:-1] - at[owner]), "length": pa.array(lengths, pa.int64()),
+                    "ids": pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(ids)]),
+                    "doc_tokens": pa.array(totals[owner]), "worker": part["worker"].take(pa.array(owner)), "number": pa.array(numbers, pa.int64())})
+
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.spark_partition_id().alias("worker")).mapInArrow(
         run, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, worker int, number bigint")
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rebuy.llm.texts import chunks
-from rebuy.llm.tokens import encoder
+from rebuy.llm.tokens import TEXT_BYTES, encoder
 
 #: Ids in a block, about; a longer document is a block of its own.
 BLOCK_TOKENS = 1 << 20
@@ -116,28 +116,28 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     """Encode all documents and write their ids to ``path``, a new folder, in
     ascending order of ``doc_id`` (null first), each with ``end_id`` behind it. A
     null or empty text is its ``end_id`` alone."""
-    end = end_id.to_bytes(4, "little")
     schema = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("first_token", pa.int64()), *((c, pa.list_(pa.int64())) for c in ("doc_ids", "symbols_per_doc", "tokens_per_doc")),
                         ("base", pa.int64()), *((c, pa.list_(pa.int64())) for c in ("lefts", "rights", "lengths")), ("width", pa.int32()), ("symbols", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, block, before, held, held_ids, size, shard = encoder(tokenizer).encode, 0, 0, [], [], 0, None
+        encode, block, before, held, held_ids, size, shard = encoder(tokenizer).encode_column, 0, 0, [], [], 0, None
 
         def packed() -> pa.RecordBatch:
-            tokens = np.array([len(t) // 4 for t in held])
-            symbols, ends, base, rules = compress(np.frombuffer(b"".join(held), "<u4"), np.cumsum(tokens))
+            tokens = np.array([len(t) for t in held])
+            symbols, ends, base, rules = compress(np.concatenate(held), np.cumsum(tokens))
             width = 2 if base + len(rules) <= 1 << 16 else 4
             row = {"shard": shard, "block": block, "first_token": before, "doc_ids": held_ids, "symbols_per_doc": np.diff(ends, prepend=0), "tokens_per_doc": tokens, "base": base,
                    "lefts": rules[:, 0], "rights": rules[:, 1], "lengths": rule_lengths(base, rules), "width": width, "symbols": symbols.astype(f"<u{width}").tobytes()}
             return pa.record_batch([pa.array([row[f.name]], f.type) for f in schema], schema=schema)
 
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", TEXT_BYTES):
                 shard = part["shard"][0].as_py()
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), encode(part["text"].to_pylist())):
-                    held.append(ids + end)
+                ids, at = encode(part["text"], end_id)
+                for doc_id, a, b in zip(part["doc_id"].to_pylist(), at.tolist(), at[1:].tolist()):
+                    held.append(ids[a:b])
                     held_ids.append(doc_id)
-                    size += len(ids) // 4 + 1
+                    size += b - a
                     if size >= BLOCK_TOKENS:
                         yield packed()
                         block, before, held, held_ids, size = block + 1, before + size, [], [], 0
