@@ -84,9 +84,14 @@ def decision_tree(max_depth: int = 4, seed: int = 0, prefix: str = "tree", max_b
 def random_forest(n_trees: int = 10, seed: int = 2, max_depth: int = 30, prefix: str = "forest",
                   max_bins: int = 32) -> Pipeline:
     """Bootstrap forest, square root of the features per split, depth up to
-    30 (Spark's limit)."""
+    30 (Spark's limit).
+
+    Each row's node is kept between levels; otherwise every level would send the
+    trees to all tasks and pass each row down them from the root.
+    """
     return _with_leaf_shares(RandomForestRegressor(
         numTrees=n_trees, featureSubsetStrategy="sqrt", maxDepth=max_depth, bootstrap=True, seed=seed, maxBins=max_bins,
+        cacheNodeIds=True,
     ), prefix)
 
 
