@@ -3,9 +3,10 @@
 - Merchant action counts use Structured Streaming's own stateful
   aggregation (one state row per merchant and action code, a small state),
   written in complete mode: each trigger replaces the output table.
-- Dedupe keeps every seen ``log_seq`` in the state store (no watermark:
-  copies may arrive at any distance), appending first deliveries to a
-  Parquet sink with exactly-once file commits.
+- Dedupe appends to its output the events whose ``log_seq`` isn't in it yet.
+  Copies may arrive at any distance, so a state store would have to hold
+  every ``log_seq`` in memory; the output already holds them on disk. A rerun
+  of a batch finds what it has written and adds only the rest.
 - Pair features cannot use streaming distinct counts, so each micro-batch
   writes two partial tables under its batch id: additive counts per pair,
   and the distinct (pair, kind, value) rows. A rerun of a batch overwrites
@@ -39,11 +40,17 @@ def stream_merchant_action_counts(events: DataFrame, output: str, checkpoint: st
 
 def stream_dedupe(events: DataFrame, output: str, checkpoint: str) -> None:
     """Append the first delivery of every log_seq to ``output``."""
-    first = events.dropDuplicates(["log_seq"])
-    writer = first.writeStream.outputMode("append").format("parquet").option("path", output).option(
-        "checkpointLocation", checkpoint
-    )
-    run_to_end(writer)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = batch.dropDuplicates(["log_seq"])
+        try:
+            first = first.join(batch.sparkSession.read.parquet(output).select("log_seq"), "log_seq", "left_anti")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # nothing written yet
+                raise
+        first.select(events.columns).write.mode("append").parquet(output)
+
+    run_to_end(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
 
 
 def _partial_counts(batch: DataFrame) -> DataFrame:

@@ -86,3 +86,12 @@ def test_stream_aggregates_match_batch(spark, folder):
 
     aggregates.stream_dedupe(activity_stream(spark, incoming, max_files_per_trigger=1), f"{work}/dd", f"{work}/dd_ckpt")
     assert _rows(spark.read.parquet(f"{work}/dd")) == _rows(dedupe_activity(activity))
+
+
+def test_stream_dedupe_adds_only_the_rest_of_a_stopped_batch(spark, folder):
+    work = tempfile.mkdtemp(prefix="rebuy-stream-test-")
+    activity, incoming = _activity_in_parts(spark, folder, work)
+    want = dedupe_activity(activity)
+    want.where("log_seq % 3 = 0").write.parquet(f"{work}/dd")  # what a stopped run had written
+    aggregates.stream_dedupe(activity_stream(spark, incoming), f"{work}/dd", f"{work}/dd_ckpt")
+    assert _rows(spark.read.parquet(f"{work}/dd")) == _rows(want)
