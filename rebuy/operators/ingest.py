@@ -26,13 +26,33 @@ def latest_per_log_seq(events: DataFrame) -> DataFrame:
     return winners.select("log_seq", *[F.col(f"__e.{c}").alias(c) for c in schemas.ACTIVITY_COLUMNS[1:]])
 
 
+#: Up to so many different log_seq of a load are sent to the log's tasks.
+SMALL_LOAD = 500_000
+#: For larger loads, log rows that one task compares with them, roughly.
+LOG_ROWS_PER_TASK = 2_000_000
+
+
+def known_log_seqs(activity: DataFrame, events: DataFrame, small_load: int = SMALL_LOAD,
+                   rows_per_task: int = LOG_ROWS_PER_TASK) -> DataFrame:
+    """The different log_seq of ``events`` that the log has.
+
+    A small load does not shuffle the log. For a larger one the log is dealt over
+    more tasks the longer it is, so that none has to sort more than a fixed share.
+    """
+    log, asked = activity.select("log_seq"), events.select("log_seq").distinct()
+    if asked.count() <= small_load:
+        asked = F.broadcast(asked)
+    else:
+        partitions = int(activity.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        n_tasks = max(partitions, -(-log.count() // rows_per_task))
+        log, asked = log.repartition(n_tasks, "log_seq"), asked.repartition(n_tasks, "log_seq")
+    # Distinct, so copies of one event collapse.
+    return log.join(asked, "log_seq", "left_semi").distinct()
+
+
 def new_events(activity: DataFrame, candidates: DataFrame) -> DataFrame:
     """Candidate events whose log_seq the log does not have, one per log_seq."""
-    # Only the log's rows that a candidate asks for, so a small load does not
-    # shuffle the log; distinct, so copies of one event collapse map-side.
-    asked = candidates.select("log_seq").distinct()
-    known = activity.select("log_seq").join(asked, "log_seq", "left_semi").distinct()
-    unseen = candidates.join(known, "log_seq", "left_anti")
+    unseen = candidates.join(known_log_seqs(activity, candidates), "log_seq", "left_anti")
     return latest_per_log_seq(unseen)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from rebuy import schemas
-from rebuy.operators.ingest import latest_per_log_seq
+from rebuy.operators.ingest import known_log_seqs, latest_per_log_seq
 from rebuy.sources.export_lines import classify_lines, quarantined_lines, valid_events
 from rebuy.streaming.sources import run_to_end
 
@@ -88,13 +88,13 @@ def _inserted_rows(spark: SparkSession, output: str, exclude_batch: int | None =
 def stream_load_export_lines(spark: SparkSession, lines: DataFrame, activity: DataFrame, output: str,
                              checkpoint: str) -> None:
     """Run the export-line stream until the available files are processed."""
-    known = activity.select("log_seq").distinct()
     inserted_path = f"{output}/inserted"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = classify_lines(batch).persist()
         quarantined_lines(classified).write.mode("overwrite").parquet(f"{output}/quarantine/batch_id={batch_id}")
-        candidates = valid_events(classified).join(known, "log_seq", "left_anti")
+        candidates = valid_events(classified)
+        candidates = candidates.join(known_log_seqs(activity, candidates), "log_seq", "left_anti")
         previous = _inserted_rows(spark, output, exclude_batch=batch_id)
         if previous is not None:
             earlier = previous.groupBy("log_seq").agg(F.max(F.struct("file_name", "line_no")).alias("__best"))

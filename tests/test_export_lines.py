@@ -4,7 +4,7 @@ are made up for the test)."""
 import pytest
 
 from rebuy import schemas
-from rebuy.operators.ingest import merge_events
+from rebuy.operators.ingest import known_log_seqs, merge_events
 from rebuy.sources.export_lines import classify_lines, quarantined_lines, valid_events
 
 HEADER_A = "log_seq,user_id,item_id,cat_id,seller_id,brand_id,time_stamp,action_type"
@@ -104,3 +104,13 @@ def test_greatest_file_and_line_wins(spark):
     activity = spark.createDataFrame([], schemas.ACTIVITY_SCHEMA)
     merged = merge_events(activity, valid_events(classify_lines(lines))).collect()
     assert len(merged) == 1 and merged[0]["user_id"] == 3
+
+
+def test_a_long_log_is_dealt_over_more_tasks(spark):
+    log = spark.range(0, 4000, 2).withColumnRenamed("id", "log_seq")
+    log = log.unionAll(log.limit(50))
+    asked = spark.range(0, 3000, 3).withColumnRenamed("id", "log_seq")
+    small, large = known_log_seqs(log, asked), known_log_seqs(log, asked, small_load=10, rows_per_task=100)
+    for known in (small, large):
+        assert sorted(r.log_seq for r in known.collect()) == list(range(0, 3000, 6))
+    assert large.rdd.getNumPartitions() == 21
