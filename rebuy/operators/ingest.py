@@ -67,8 +67,7 @@ def load_report(activity: DataFrame, classified: DataFrame) -> DataFrame:
     log_seq, or inserted. The five counts add up to ``n_lines``."""
     valid = F.col("status") == STATUS_VALID
     lines = classified.select("file_name", "line_no", "status", F.when(valid, F.col("log_seq")).alias("log_seq"))
-    asked = lines.select("log_seq").distinct()
-    known = activity.select("log_seq").join(asked, "log_seq", "left_semi").distinct().withColumn("known", F.lit(True))
+    known = known_log_seqs(activity, lines).withColumn("known", F.lit(True))
     judged = lines.join(known, "log_seq", "left").withColumn("known", F.coalesce("known", F.lit(False)))
     winners = judged.where(valid & ~F.col("known")).groupBy("log_seq").agg(F.max(F.struct("file_name", "line_no")).alias("last"))
     inserted = winners.groupBy(F.col("last.file_name").alias("file_name")).agg(F.count("*").alias("n_inserted"))
