@@ -152,3 +152,20 @@ def test_prefix_scoring_matches_one_fit_per_setting(spark, data):
     prefix, _ = cross_validate_boosting(folded, settings, "vec", seed=7, parallelism=2)
     full, _ = cross_validate_boosting_full(folded, settings, "vec", seed=7, parallelism=2)
     assert [s.mean_accuracy for s in prefix] == pytest.approx([s.mean_accuracy for s in full])
+
+
+def test_search_grows_its_models_side_by_side(spark, monkeypatch):
+    """Only the best setting is fitted by itself; the scores stay those of single fits."""
+    from rebuy.models import tuning
+
+    rng = random.Random(4)
+    rows = [[rng.gauss(0, 1) for _ in range(3)] for _ in range(600)]  # more values than bins
+    table = spark.createDataFrame([(k % 3, int(x[0] * x[1] + rng.gauss(0, 0.3) > 0), x) for k, x in enumerate(rows)], "fold int, label int, features array<double>")
+    folded = est.with_vector(table).cache()
+    settings = [Setting(2, 0.3, 3), Setting(4, 0.3, 3), Setting(4, 0.1, 1)]
+    full, _ = tuning.cross_validate_boosting_full(folded, settings, "vec")
+    fits = []
+    monkeypatch.setattr(tuning, "boosted_trees", lambda *args, **kwargs: fits.append(args) or est.boosted_trees(*args, **kwargs))
+    scores, _ = cross_validate_boosting(folded, settings, "vec")
+    assert [s.mean_accuracy for s in scores] == pytest.approx([s.mean_accuracy for s in full])
+    assert len(fits) == 1
