@@ -169,3 +169,17 @@ def test_search_grows_its_models_side_by_side(spark, monkeypatch):
     scores, _ = cross_validate_boosting(folded, settings, "vec")
     assert [s.mean_accuracy for s in scores] == pytest.approx([s.mean_accuracy for s in full])
     assert len(fits) == 1
+
+
+def test_an_adaboost_round_is_one_pass(spark, data):
+    """Small tables take as long as their Spark jobs, so a round must not need several."""
+    train, _ = data
+
+    def jobs(rounds):
+        spark.sparkContext.setJobGroup(f"adaboost-{rounds}", "fit")
+        assert len(RealAdaBoost(rounds=rounds).fit(train).trees) == rounds
+        found = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"adaboost-{rounds}"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return found
+
+    assert jobs(12) - jobs(2) == 10
